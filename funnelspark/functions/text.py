@@ -24,6 +24,11 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_WS, "")
 
 
+def is_missing(col: Column) -> Column:
+    """Null, or empty after trimming white space."""
+    return col.isNull() | (strip_ws(col) == F.lit(""))
+
+
 def finite_double(col: Column, pattern: str) -> Column:
     """``col`` as a double when it wholly matches ``pattern`` and is finite, else null."""
     casted = F.when(col.rlike(pattern), col.try_cast("double"))

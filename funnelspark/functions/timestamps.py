@@ -14,6 +14,8 @@ so there is no per-row Python.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,8 +86,8 @@ def bucket_start(ts: Column, grain: Column) -> Column:
     )
 
 
-def utc_day_bounds(start_date, end_date) -> tuple[Column, Column]:
-    """Inclusive day range as [start 00:00, end + 1 day 00:00) timestamps."""
-    start = F.to_timestamp(F.lit(str(start_date)))
-    stop = F.to_timestamp(F.date_add(F.lit(str(end_date)).cast("date"), 1))
-    return start, stop
+def ts_lit(value) -> Column:
+    """A timestamp literal from a date or datetime, read in the session zone (UTC)."""
+    if not hasattr(value, "hour"):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")

@@ -35,11 +35,6 @@ def export_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in META_COLUMNS]
 
 
-def is_missing(col: Column) -> Column:
-    """Null, or empty after trimming white space."""
-    return col.isNull() | (F.trim(col) == F.lit(""))
-
-
 def long_cells(df: DataFrame, file_type: str, columns: list[str] | None = None) -> DataFrame:
     """Unpivot a dataset table into one row per cell.
 

@@ -33,6 +33,7 @@ from funnelspark.sources.tables import (
     BUYERS,
     VISITORS,
     buyer_rows,
+    export_columns,
     long_cells,
     visitor_rows,
 )
@@ -275,22 +276,23 @@ REVENUE_NAME_HINTS = ["revenue", "amount", "total", "price", "order_value", "pur
                       "transaction_amount", "sale_amount", "order_total", "cart_value"]
 
 
-def has_revenue(values: DataFrame, traits: DataFrame) -> DataFrame:
-    """file_type, upload_id, has_revenue, revenue_column."""
-    low = F.lower(F.col("column_name"))
-    named = F.lit(False)
-    for hint in REVENUE_NAME_HINTS:
-        named = named | F.contains(low, F.lit(hint))
-    positive = values.filter(named).groupBy(*COL).agg(
-        F.coalesce(F.sum(F.when(plain_decimal(F.col("value")) > 0, F.col("n"))), F.lit(0))
-        .alias("pos_rows")
-    )
-    t = traits.join(positive, COL, "left")
-    ok = named & (F.coalesce(F.col("pos_rows"), F.lit(0)) > 0.1 * F.col("rows"))
-    first = _first_by_position(t, ok, "revenue_column")
-    return t.select(*DS).distinct().join(first, DS, "left").select(
-        *DS, F.col("revenue_column").isNotNull().alias("has_revenue"), "revenue_column"
-    )
+def has_revenue_direct(df: DataFrame, file_type: str) -> DataFrame:
+    """file_type, upload_id, has_revenue, revenue_column of one table, in one aggregation.
+
+    Candidate columns are chosen from the schema by name; each is tested with one
+    ``count_if`` per dataset, so the check costs a single narrow scan and a tiny shuffle.
+    """
+    cands = [c for c in export_columns(df)
+             if any(h in c.lower() for h in REVENUE_NAME_HINTS)]
+    aggs = [F.count(F.lit(1)).alias("__rows")] + [
+        F.count_if(plain_decimal(F.col(c)) > 0).alias(f"__p{i}") for i, c in enumerate(cands)
+    ]
+    agg = df.groupBy("upload_id").agg(*aggs)
+    choice = F.lit(None).cast("string")
+    for i, c in reversed(list(enumerate(cands))):
+        choice = F.when(F.col(f"__p{i}") > 0.1 * F.col("__rows"), F.lit(c)).otherwise(choice)
+    return agg.select(F.lit(file_type).alias("file_type"), "upload_id",
+                      choice.isNotNull().alias("has_revenue"), choice.alias("revenue_column"))
 
 
 PROFILE_NUMERIC_COLUMNS = 10
@@ -415,8 +417,7 @@ def detect_channel_campaign_job(spark: SparkSession, base_dir: str):
 
 
 def has_revenue_job(spark: SparkSession, base_dir: str):
-    _, values, traits = profile_tables(spark, base_dir)
-    return has_revenue(values, traits)
+    return _both(spark, base_dir, has_revenue_direct)
 
 
 def profile_numeric_job(spark: SparkSession, base_dir: str):

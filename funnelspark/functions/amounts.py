@@ -172,3 +172,75 @@ def with_compact_amount(df: DataFrame, source: str, target: str = "amount") -> D
     return out.withColumn(target, F.coalesce(F.col(f"{p}compact"), F.lit(0.0))).drop(
         f"{p}s", f"{p}compact"
     )
+
+
+# The same grammar in DuckDB SQL, used as an independent reference in tests.  Each
+# builder takes a SQL expression and returns a SQL expression.
+
+_SQL_NUMBER_RE = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_SQL_COMPACT_RE = "^([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)\\s*([kmbKMB]?)$"
+
+
+def sql_strip(x: str) -> str:
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+def sql_number(x: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({x}, '{_SQL_NUMBER_RE}') "
+            f"AND isfinite(TRY_CAST({x} AS DOUBLE)) THEN TRY_CAST({x} AS DOUBLE) END)")
+
+
+def sql_multiplier(word: str) -> str:
+    cases = " ".join(f"WHEN '{k}' THEN {v!r}" for k, v in MULTIPLIER_WORDS.items())
+    return f"(CASE {word} {cases} ELSE 1.0 END)"
+
+
+def sql_words(x: str) -> str:
+    return f"string_split_regex({sql_strip(x)}, '\\s+')"
+
+
+def sql_number_and_word(words: str) -> str:
+    return f"({sql_number(f'{words}[1]')} * {sql_multiplier(f'{words}[2]')})"
+
+
+def sql_compact(x: str) -> str:
+    t = sql_strip(x)
+    number = f"TRY_CAST(regexp_extract({t}, '{_SQL_COMPACT_RE}', 1) AS DOUBLE)"
+    suffix = f"lower(regexp_extract({t}, '{_SQL_COMPACT_RE}', 4))"
+    scale = f"(CASE {suffix} WHEN 'k' THEN 1e3 WHEN 'm' THEN 1e6 WHEN 'b' THEN 1e9 ELSE 1.0 END)"
+    value = f"({number} * {scale})"
+    return (f"(CASE WHEN regexp_full_match({t}, '{_SQL_COMPACT_RE}') AND isfinite({value}) "
+            f"THEN {value} END)")
+
+
+def sql_compact_pair_or_value(s: str) -> str:
+    parts = f"string_split({s}, '-')"
+    v0, v1 = sql_compact(f"{parts}[1]"), sql_compact(f"{parts}[2]")
+    return (f"COALESCE(CASE WHEN len({parts}) = 2 AND {v0} IS NOT NULL AND {v1} IS NOT NULL "
+            f"THEN ({v0} + {v1}) / 2 END, {sql_compact(s)})")
+
+
+def sql_cleaned_amount_text(raw: str) -> str:
+    return sql_strip(f"regexp_replace(lower({raw}), '[$,]', '', 'g')")
+
+
+def sql_amount(s: str) -> str:
+    """DuckDB expression of the revenue grammar over already cleaned text ``s``."""
+    under = sql_number_and_word(sql_words(f"replace({s}, 'under', '')"))
+    over = sql_number_and_word(sql_words(f"replace(replace({s}, 'and over', ''), 'over', '')"))
+    lo = sql_number_and_word(sql_words(f"string_split({s}, ' to ')[1]"))
+    hi = sql_number_and_word(sql_words(f"string_split({s}, ' to ')[2]"))
+    words = sql_words(s)
+    worded = f"(CASE WHEN len({words}) >= 2 THEN {sql_number_and_word(words)} END)"
+    digits = sql_number(f"regexp_replace({s}, '[^0-9.]', '', 'g')")
+    return f"""(CASE
+      WHEN {s} IS NULL OR {s} IN ('', 'nan', 'none') THEN 0.0
+      WHEN contains({s}, 'under') THEN COALESCE({under} / 2, 0.0)
+      WHEN contains({s}, 'over') THEN COALESCE({over} * 1.5, 0.0)
+      WHEN contains({s}, ' to ') THEN COALESCE(({lo} + {hi}) / 2, 0.0)
+      ELSE COALESCE({worded}, {sql_compact_pair_or_value(s)}, {digits}, 0.0) END)"""
+
+
+def sql_compact_amount(raw: str) -> str:
+    s = sql_strip(f"regexp_replace({raw}, '[$,]', '', 'g')")
+    return f"COALESCE({sql_compact_pair_or_value(s)}, 0.0)"

@@ -91,3 +91,24 @@ def ts_lit(value) -> Column:
     if not hasattr(value, "hour"):
         value = dt.datetime.combine(value, dt.time())
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+
+
+def sql_timestamp(raw: str) -> str:
+    """DuckDB expression of :func:`coerce_timestamp`, used as a reference in tests."""
+    t = f"regexp_replace({raw}, '^\\s+|\\s+$', '', 'g')"
+    d, tm = "[0-9]{4}-[0-9]{2}-[0-9]{2}", "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+    base = f"try_strptime(replace(substr({t}, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S')"
+    sign = f"(CASE WHEN substr({t}, 20, 1) = '-' THEN -1 ELSE 1 END)"
+    minutes = (f"(TRY_CAST(substr({t}, 21, 2) AS INTEGER) * 60 "
+               f"+ TRY_CAST(substr({t}, 24, 2) AS INTEGER))")
+    offset = (f"(CASE WHEN {t} LIKE '%Z' THEN INTERVAL 0 MINUTE "
+              f"ELSE to_minutes(CAST({sign} * {minutes} AS BIGINT)) END)")
+    return f"""(CASE
+      WHEN regexp_full_match({t}, '{d}[ T]{tm}') THEN {base}
+      WHEN regexp_full_match({t}, '{d}[ T]{tm}(Z|[+-][0-9]{{2}}:[0-9]{{2}})') THEN {base} - {offset}
+      WHEN regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}')
+        THEN try_strptime({t}, '%m/%d/%Y %H:%M')
+      WHEN regexp_full_match({t}, '{d}') THEN try_strptime({t}, '%Y-%m-%d')
+      WHEN regexp_full_match({t}, '[0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{4}}')
+        THEN try_strptime({t}, '%d.%m.%Y')
+    END)"""

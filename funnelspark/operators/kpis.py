@@ -18,10 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark.functions.amounts import with_amount
+from funnelspark.functions.amounts import sql_amount, sql_cleaned_amount_text, sql_strip, with_amount
 from funnelspark.functions.ranking import most_frequent
 from funnelspark.functions.text import plain_decimal, strip_ws
-from funnelspark.functions.timestamps import ts_lit, with_timestamp
+from funnelspark.functions.timestamps import sql_timestamp, ts_lit, with_timestamp
 from funnelspark.sources.tables import buyer_rows, visitor_rows
 
 DEFAULT_AS_OF = dt.datetime(2026, 6, 30)
@@ -332,3 +332,120 @@ def new_vs_returning_job(spark: SparkSession, base_dir: str):
 
 def first_seen_job(spark: SparkSession, base_dir: str):
     return first_seen(buyer_rows(spark, base_dir))
+
+
+# Reference SQL (DuckDB) over the stored tables, used by the tests as an independent
+# second implementation.  ``buyers_parsed`` adds amount, spend and ts to buyer_rows.
+_PLAIN = "'^[+-]?[0-9]+(\\.[0-9]+)?$'"
+BUYERS_PARSED_CTE = f"""buyers_parsed AS (
+  SELECT *, {sql_amount('__s')} AS amount, {sql_amount('__sp')} AS spend,
+         {sql_timestamp('order_date')} AS ts
+  FROM (SELECT *, {sql_cleaned_amount_text('revenue')} AS __s,
+               {sql_cleaned_amount_text('ad_spend')} AS __sp FROM buyer_rows))"""
+
+TOTAL_REVENUE_SQL = f"""WITH {BUYERS_PARSED_CTE}
+SELECT upload_id, CASE WHEN sum(amount) > 0 THEN sum(amount) ELSE greatest(COALESCE(sum(
+  CASE WHEN regexp_full_match({sql_strip('revenue')}, {_PLAIN})
+       THEN TRY_CAST({sql_strip('revenue')} AS DOUBLE) END), 0.0), 0.0) END AS total_revenue
+FROM buyers_parsed GROUP BY upload_id"""
+
+AVERAGE_ORDER_VALUE_SQL = f"""WITH {BUYERS_PARSED_CTE}
+SELECT upload_id, CAST(count(*) FILTER (WHERE amount > 0) AS BIGINT) AS orders,
+  COALESCE(sum(amount) FILTER (WHERE amount > 0) / NULLIF(count(*) FILTER (WHERE amount > 0), 0),
+           0.0) AS average_order_value
+FROM buyers_parsed GROUP BY upload_id"""
+
+REPEAT_RATE_SQL = """WITH ids AS (
+  SELECT upload_id, email, count(*) AS n FROM buyer_rows WHERE email IS NOT NULL GROUP BY ALL),
+up AS (SELECT DISTINCT upload_id FROM buyer_rows)
+SELECT up.upload_id, CAST(COALESCE(count(ids.email), 0) AS BIGINT) AS identities,
+  CAST(count(*) FILTER (WHERE ids.n >= 2) AS BIGINT) AS repeat_identities,
+  COALESCE(100.0 * count(*) FILTER (WHERE ids.n >= 2) / NULLIF(count(ids.email), 0), 0.0)
+    AS repeat_rate
+FROM up LEFT JOIN ids USING (upload_id) GROUP BY up.upload_id"""
+
+LTV_90D_SQL = f"""WITH {BUYERS_PARSED_CTE},
+ids AS (SELECT upload_id, email, sum(amount) AS s FROM buyers_parsed
+        WHERE email IS NOT NULL AND ts >= TIMESTAMP '2026-04-01 00:00:00' GROUP BY ALL),
+w AS (SELECT upload_id, avg(s) AS m FROM ids GROUP BY upload_id),
+a AS (SELECT upload_id, avg(amount) AS fb FROM buyers_parsed GROUP BY upload_id)
+SELECT a.upload_id, CASE WHEN w.m > 0 THEN w.m ELSE a.fb END AS ltv_90d,
+  CASE WHEN w.m > 0 THEN 'window' ELSE 'fallback' END AS method
+FROM a LEFT JOIN w USING (upload_id)"""
+
+GROSS_REFUNDED_NET_SQL = f"""WITH {BUYERS_PARSED_CTE}
+SELECT upload_id, COALESCE(sum(amount) FILTER (WHERE amount > 0), 0.0) AS gross,
+  abs(COALESCE(sum(amount) FILTER (WHERE amount < 0), 0.0)) AS refunded,
+  COALESCE(sum(amount) FILTER (WHERE amount > 0), 0.0)
+    - abs(COALESCE(sum(amount) FILTER (WHERE amount < 0), 0.0)) AS net
+FROM buyers_parsed GROUP BY upload_id"""
+
+ACQUISITION_COST_SQL = f"""WITH {BUYERS_PARSED_CTE},
+k AS (SELECT upload_id, sum(spend) AS spend, sum(amount) AS revenue,
+        count(DISTINCT email) + max(CASE WHEN email IS NULL THEN 1 ELSE 0 END) AS nc
+      FROM buyers_parsed GROUP BY upload_id)
+SELECT upload_id, spend, CAST(nc AS BIGINT) AS new_customers,
+  CASE WHEN spend > 0 THEN spend / nc WHEN 0.25 * revenue > 0 THEN 0.25 * revenue / nc
+       ELSE 0.0 END AS acquisition_cost,
+  CASE WHEN spend > 0 THEN 'spend' WHEN 0.25 * revenue > 0 THEN 'estimated' ELSE 'none' END
+    AS method
+FROM k"""
+
+
+def _sql_top(table: str, col: str, out: str) -> str:
+    return f"""{out}_t AS (SELECT upload_id, first({col} ORDER BY n DESC, {col} ASC) AS {out}
+  FROM (SELECT upload_id, {col}, count(*) AS n FROM {table} WHERE {col} IS NOT NULL
+        GROUP BY ALL) GROUP BY upload_id)"""
+
+
+_G = f"upper({sql_strip('gender')})"
+BUYER_KPIS_SQL = f"""WITH ids AS (
+  SELECT upload_id, email, count(*) AS n FROM buyer_rows WHERE email IS NOT NULL GROUP BY ALL),
+r AS (SELECT upload_id, count(DISTINCT email) AS ub,
+        count(*) FILTER (WHERE {_G} IN ('M','MALE','MAN')) AS m,
+        count(*) FILTER (WHERE {_G} IN ('F','FEMALE','WOMAN')) AS f,
+        count(*) FILTER (WHERE gender IS NOT NULL
+                          AND {_G} NOT IN ('M','MALE','MAN','F','FEMALE','WOMAN')) AS o,
+        count(*) AS total FROM buyer_rows GROUP BY upload_id),
+rep AS (SELECT upload_id, count(*) FILTER (WHERE n >= 2) AS rb, count(*) AS ids
+        FROM ids GROUP BY upload_id),
+{_sql_top('buyer_rows', 'personal_state', 'top_state')},
+{_sql_top('buyer_rows', 'income_range', 'top_income')},
+{_sql_top('buyer_rows', 'age_range', 'top_age')}
+SELECT r.upload_id, CAST(total AS BIGINT) AS total_rows, CAST(ub AS BIGINT) AS unique_buyers,
+  100.0 * m / total AS male_pct, 100.0 * f / total AS female_pct, 100.0 * o / total AS other_pct,
+  CAST(COALESCE(rb, 0) AS BIGINT) AS repeat_buyers,
+  COALESCE(100.0 * rb / NULLIF(ids, 0), 0.0) AS repeat_rate,
+  COALESCE(top_state, 'N/A') AS top_state, COALESCE(top_income, 'N/A') AS top_income,
+  COALESCE(top_age, 'N/A') AS top_age
+FROM r LEFT JOIN rep USING (upload_id) LEFT JOIN top_state_t USING (upload_id)
+  LEFT JOIN top_income_t USING (upload_id) LEFT JOIN top_age_t USING (upload_id)"""
+
+VISITOR_KPIS_SQL = f"""WITH ids AS (
+  SELECT upload_id, email, count(*) AS n FROM visitor_rows WHERE email IS NOT NULL GROUP BY ALL),
+r AS (SELECT upload_id, count(DISTINCT email) AS uv,
+        count(*) FILTER (WHERE upper(gender) IN ('M','MALE')) AS m,
+        count(*) FILTER (WHERE upper(gender) IN ('F','FEMALE')) AS f,
+        count(*) AS total FROM visitor_rows GROUP BY upload_id),
+rep AS (SELECT upload_id, count(*) FILTER (WHERE n >= 2) AS rv FROM ids GROUP BY upload_id),
+{_sql_top('visitor_rows', 'personal_state', 'top_state')},
+{_sql_top('visitor_rows', 'income_range', 'top_income')},
+{_sql_top('visitor_rows', 'age_range', 'top_age')}
+SELECT r.upload_id, CAST(total AS BIGINT) AS total_rows, CAST(uv AS BIGINT) AS unique_visitors,
+  100.0 * uv / total AS unique_pct, 100.0 * m / total AS male_pct, 100.0 * f / total AS female_pct,
+  COALESCE(100.0 * rv / NULLIF(uv, 0), 0.0) AS repeat_rate,
+  COALESCE(top_state, 'N/A') AS top_state, COALESCE(top_income, 'N/A') AS top_income,
+  COALESCE(top_age, 'N/A') AS top_age
+FROM r LEFT JOIN rep USING (upload_id) LEFT JOIN top_state_t USING (upload_id)
+  LEFT JOIN top_income_t USING (upload_id) LEFT JOIN top_age_t USING (upload_id)"""
+
+NEW_VS_RETURNING_SQL = """WITH ids AS (
+  SELECT upload_id, email, count(*) AS n FROM visitor_rows WHERE email IS NOT NULL GROUP BY ALL),
+up AS (SELECT DISTINCT upload_id FROM visitor_rows)
+SELECT up.upload_id, CAST(count(*) FILTER (WHERE n = 1) AS BIGINT) AS new_visitors,
+  CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS returning_visitors
+FROM up LEFT JOIN ids USING (upload_id) GROUP BY up.upload_id"""
+
+FIRST_SEEN_SQL = f"""SELECT row_id, upload_id, row_number() OVER (
+    PARTITION BY upload_id, email ORDER BY ts IS NULL, ts, row_id) = 1 AS is_first
+FROM (SELECT row_id, upload_id, email, {sql_timestamp('order_date')} AS ts FROM buyer_rows)"""

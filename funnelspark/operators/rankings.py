@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from funnelspark.functions.amounts import with_amount
 from funnelspark.functions.ranking import exact_quantiles, number_all, ranked_counts, top_k
 from funnelspark.functions.text import shorten_label
+from funnelspark.operators.kpis import BUYERS_PARSED_CTE
 from funnelspark.operators.timeseries import activity_over_time
 from funnelspark.sources.tables import buyer_rows, export_columns, visitor_rows
 
@@ -334,3 +335,86 @@ def event_type_distribution_job(spark: SparkSession, base_dir: str):
 
 def auto_insights_job(spark: SparkSession, base_dir: str):
     return auto_insights(visitor_rows(spark, base_dir))
+
+
+# Reference SQL (DuckDB) used by the tests as an independent second implementation.
+def _sql_short(col: str) -> str:
+    return f"CASE WHEN length({col}) <= 40 THEN {col} ELSE substr({col}, 1, 40) || '...' END"
+
+
+def _sql_ranked(table: str, col: str, count: str, limit: int | None, extra: str = "") -> str:
+    keep = f"WHERE rank <= {limit}" if limit else ""
+    return f"""SELECT * FROM (SELECT upload_id, {col}, CAST(count(*) AS BIGINT) AS {count},
+  CAST(row_number() OVER (PARTITION BY upload_id ORDER BY count(*) DESC, {col}) AS INTEGER) AS rank
+  FROM {table} WHERE {col} IS NOT NULL {extra} GROUP BY upload_id, {col}) {keep}"""
+
+
+CHANNEL_PERFORMANCE_SQL = f"""WITH {BUYERS_PARSED_CTE},
+c AS (SELECT upload_id, source AS channel, sum(amount) AS total_revenue,
+        CAST(count(*) AS BIGINT) AS conversions FROM buyers_parsed WHERE source IS NOT NULL
+      GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY upload_id
+        ORDER BY total_revenue DESC, channel) AS INTEGER) AS rank FROM c)
+SELECT upload_id, rank, channel, {_sql_short('channel')} AS channel_short, total_revenue,
+  conversions, total_revenue / conversions AS avg_order_value FROM r WHERE rank <= 15"""
+
+VISITOR_CHANNEL_RANKING_SQL = f"""SELECT upload_id, rank, source AS channel,
+  {_sql_short('source')} AS channel_short, visits
+FROM ({_sql_ranked('visitor_rows', 'source', 'visits', 15)})"""
+
+SEGMENT_CONVERSIONS_SQL = f"""SELECT upload_id, rank, campaign AS segment_value, conversions
+FROM ({_sql_ranked('buyer_rows', 'campaign', 'conversions', 15)})"""
+
+EVENT_TYPE_DISTRIBUTION_SQL = f"""SELECT upload_id, event_type AS value, count, rank
+FROM ({_sql_ranked('visitor_rows', 'event_type', 'count', None)})"""
+
+TOP_ENGAGED_USERS_SQL = """SELECT * FROM (SELECT upload_id,
+  CAST(row_number() OVER (PARTITION BY upload_id ORDER BY count(*) DESC, email) AS INTEGER)
+    AS rank, email AS identity, CAST(count(*) AS BIGINT) AS rows
+  FROM visitor_rows WHERE email IS NOT NULL GROUP BY upload_id, email HAVING count(*) > 1)
+WHERE rank <= 20"""
+
+
+def _sql_first_present(candidates: list[str], limit: int | None) -> str:
+    choice = " ".join(f"WHEN bool_or({c} IS NOT NULL) THEN '{c}'" for c in candidates)
+    cells = " UNION ALL ".join(
+        f"SELECT upload_id, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value "
+        f"FROM visitor_rows" for c in candidates)
+    keep = f"WHERE rank <= {limit}" if limit else ""
+    return f"""WITH pick AS (SELECT upload_id, CASE {choice} END AS column_name
+    FROM visitor_rows GROUP BY upload_id),
+  cells AS ({cells})
+SELECT * FROM (SELECT c.upload_id, c.column_name, value, CAST(count(*) AS BIGINT) AS count,
+  CAST(row_number() OVER (PARTITION BY c.upload_id ORDER BY count(*) DESC, value) AS INTEGER)
+    AS rank
+  FROM cells c JOIN pick p ON c.upload_id = p.upload_id AND c.column_name = p.column_name
+  WHERE value IS NOT NULL GROUP BY c.upload_id, c.column_name, value) {keep}"""
+
+
+GEO_DISTRIBUTION_SQL = _sql_first_present(GEO_COLUMNS, 15)
+DEMOGRAPHIC_DISTRIBUTION_SQL = _sql_first_present(DEMOGRAPHIC_COLUMNS, None)
+VALUE_DISTRIBUTION_SQL = _sql_first_present(["income_range"], 10)
+
+VISITOR_DISTRIBUTIONS_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (SELECT upload_id, '{d}' AS dimension, {d} AS value,
+  CAST(count(*) AS BIGINT) AS count,
+  CAST(row_number() OVER (PARTITION BY upload_id ORDER BY
+    {'' if d == 'age_range' else 'count(*) DESC, '}{d}) AS INTEGER) AS rank
+  FROM visitor_rows WHERE {d} IS NOT NULL GROUP BY upload_id, {d})
+  {'' if cap is None else f'WHERE rank <= {cap}'}""" for d, cap in VISITOR_DIMENSIONS.items())
+
+_BOX = """SELECT upload_id, channel, CAST(n AS BIGINT) AS n, q1, median, q3, q3 - q1 AS iqr,
+  whisker_low, whisker_high, CAST(outliers AS BIGINT) AS outliers
+FROM (SELECT b.upload_id, b.channel, q.n, q1, median, q3,
+        min(amount) FILTER (WHERE amount >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+        max(amount) FILTER (WHERE amount <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+        count(*) FILTER (WHERE amount < q1 - 1.5 * (q3 - q1) OR amount > q3 + 1.5 * (q3 - q1))
+          AS outliers
+      FROM box b JOIN q USING (upload_id, channel)
+      GROUP BY b.upload_id, b.channel, q.n, q1, median, q3)"""
+SEGMENT_BOX_STATS_SQL = f"""WITH {BUYERS_PARSED_CTE},
+box AS (SELECT upload_id, source AS channel, amount FROM buyers_parsed WHERE source IS NOT NULL),
+q AS (SELECT upload_id, channel, count(*) AS n, quantile_cont(amount, 0.25) AS q1,
+        quantile_cont(amount, 0.5) AS median, quantile_cont(amount, 0.75) AS q3
+      FROM box GROUP BY ALL)
+{_BOX}"""

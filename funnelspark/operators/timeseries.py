@@ -18,7 +18,8 @@ from funnelspark.functions.timestamps import (
     whole_days_between,
     with_timestamp,
 )
-from funnelspark.operators.kpis import first_seen
+from funnelspark.functions.timestamps import sql_timestamp
+from funnelspark.operators.kpis import FIRST_SEEN_SQL, first_seen
 from funnelspark.sources.tables import buyer_rows, visitor_rows
 
 # (hour_max, day_max): grain thresholds in whole days of span.
@@ -102,3 +103,42 @@ def new_vs_returning_over_time_job(spark: SparkSession, base_dir: str):
 
 def activity_over_time_job(spark: SparkSession, base_dir: str):
     return activity_over_time(visitor_rows(spark, base_dir))
+
+
+# Reference SQL (DuckDB) used by the tests as an independent second implementation.
+def _sql_buckets(source: str, ts: str, hour_max: int, day_max: int | None, count: str) -> str:
+    day = f"WHEN span <= {day_max} THEN 'day' " if day_max is not None else ""
+    week = "'week'" if day_max is not None else "'day'"
+    return f"""WITH t AS ({source}),
+s AS (SELECT upload_id, CASE WHEN span <= {hour_max} THEN 'hour' {day}ELSE {week} END AS grain
+      FROM (SELECT upload_id, CAST(floor((epoch(max({ts})) - epoch(min({ts}))) / 86400) AS BIGINT)
+              AS span FROM t WHERE {ts} IS NOT NULL GROUP BY upload_id))
+SELECT upload_id, grain, bucket, CAST(count(*) AS BIGINT) AS {count} FROM (
+  SELECT t.upload_id, grain, CASE grain WHEN 'hour' THEN date_trunc('hour', {ts})
+    WHEN 'day' THEN date_trunc('day', {ts})
+    ELSE date_trunc('week', {ts}) + INTERVAL 6 DAY END AS bucket
+  FROM t JOIN s USING (upload_id) WHERE {ts} IS NOT NULL) GROUP BY ALL"""
+
+
+CONVERSIONS_OVER_TIME_SQL = _sql_buckets(
+    f"SELECT upload_id, {sql_timestamp('order_date')} AS ts FROM buyer_rows", "ts",
+    *CONVERSION_GRAINS, "conversions")
+ACTIVITY_OVER_TIME_SQL = _sql_buckets(
+    f"SELECT upload_id, {sql_timestamp('visit_date')} AS ts FROM visitor_rows", "ts",
+    *ACTIVITY_GRAINS, "rows")
+CONVERSION_TREND_SQL = f"""WITH c AS ({CONVERSIONS_OVER_TIME_SQL}),
+p AS (SELECT upload_id, conversions,
+        row_number() OVER (PARTITION BY upload_id ORDER BY bucket) - 1 AS x FROM c)
+SELECT upload_id, CAST(count(*) AS BIGINT) AS n_buckets, regr_slope(conversions, x) AS slope,
+  regr_intercept(conversions, x) AS intercept FROM p GROUP BY upload_id HAVING count(*) > 3"""
+NEW_VS_RETURNING_OVER_TIME_SQL = f"""WITH f AS ({FIRST_SEEN_SQL}),
+t AS (SELECT upload_id, row_id, {sql_timestamp('order_date')} AS ts FROM buyer_rows),
+s AS (SELECT upload_id, CASE WHEN CAST(floor((epoch(max(ts)) - epoch(min(ts))) / 86400) AS BIGINT)
+        <= {CONVERSION_GRAINS[0]} THEN 'hour' ELSE 'day' END AS grain
+      FROM t WHERE ts IS NOT NULL GROUP BY upload_id)
+SELECT upload_id, grain, bucket, CAST(count(*) FILTER (WHERE is_first) AS BIGINT) AS new_customers,
+  CAST(count(*) AS BIGINT) AS total_customers,
+  CAST(count(*) - count(*) FILTER (WHERE is_first) AS BIGINT) AS returning_customers
+FROM (SELECT t.upload_id, grain, date_trunc(grain, ts) AS bucket, is_first
+      FROM t JOIN s USING (upload_id) JOIN f USING (row_id) WHERE ts IS NOT NULL)
+GROUP BY ALL"""

@@ -1,6 +1,34 @@
 """Reference SQL (DuckDB dialect) of the queries whose result SQL can state exactly.
 
-Each statement reads the stored tables as views named after them.
+Each statement reads the stored tables as views named after them.  The statements live
+beside the code of their queries; this module only collects them.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from funnelspark.operators import kpis, rankings, timeseries
+
+ORACLE_SQL: dict[str, str] = {
+    "total_revenue": kpis.TOTAL_REVENUE_SQL,
+    "average_order_value": kpis.AVERAGE_ORDER_VALUE_SQL,
+    "repeat_rate": kpis.REPEAT_RATE_SQL,
+    "ltv_90d": kpis.LTV_90D_SQL,
+    "gross_refunded_net": kpis.GROSS_REFUNDED_NET_SQL,
+    "acquisition_cost": kpis.ACQUISITION_COST_SQL,
+    "buyer_kpis": kpis.BUYER_KPIS_SQL,
+    "visitor_kpis": kpis.VISITOR_KPIS_SQL,
+    "new_vs_returning": kpis.NEW_VS_RETURNING_SQL,
+    "first_seen": kpis.FIRST_SEEN_SQL,
+    "channel_performance": rankings.CHANNEL_PERFORMANCE_SQL,
+    "visitor_channel_ranking": rankings.VISITOR_CHANNEL_RANKING_SQL,
+    "segment_conversions": rankings.SEGMENT_CONVERSIONS_SQL,
+    "event_type_distribution": rankings.EVENT_TYPE_DISTRIBUTION_SQL,
+    "top_engaged_users": rankings.TOP_ENGAGED_USERS_SQL,
+    "geo_distribution": rankings.GEO_DISTRIBUTION_SQL,
+    "demographic_distribution": rankings.DEMOGRAPHIC_DISTRIBUTION_SQL,
+    "value_distribution": rankings.VALUE_DISTRIBUTION_SQL,
+    "visitor_distributions": rankings.VISITOR_DISTRIBUTIONS_SQL,
+    "segment_box_stats": rankings.SEGMENT_BOX_STATS_SQL,
+    "conversions_over_time": timeseries.CONVERSIONS_OVER_TIME_SQL,
+    "activity_over_time": timeseries.ACTIVITY_OVER_TIME_SQL,
+    "conversion_trend": timeseries.CONVERSION_TREND_SQL,
+    "new_vs_returning_over_time": timeseries.NEW_VS_RETURNING_OVER_TIME_SQL,
+}

@@ -29,7 +29,7 @@ def audit_trail(activity_log: DataFrame, app_users: DataFrame, limit: int = 100)
     known = F.coalesce(F.col("__known"), F.lit(False))
     return joined.select(
         "workspace_id", F.col("rank").cast("int").alias("rank"), "log_id", "user_id", "action",
-        "details", "created_at",
+        "details", F.col("created_at").cast("timestamp").alias("created_at"),
         F.when(known, F.col("__email")).otherwise(F.lit(UNKNOWN_EMAIL)).alias("user_email"),
         F.when(known, F.col("__name")).otherwise(F.lit(UNKNOWN_NAME)).alias("user_name"),
     )
@@ -59,11 +59,11 @@ def recent_uploads(session_uploads: DataFrame, upload_log: DataFrame,
     """The newest uploads per workspace from the browser list plus log entries it lacks."""
     session = session_uploads.select(
         "workspace_id", "filename", "file_type", "row_count",
-        F.col("upload_time").alias("time"), F.lit("session").alias("source"))
+        F.col("upload_time").cast("timestamp").alias("time"), F.lit("session").alias("source"))
     known = session_uploads.select("workspace_id", "filename").distinct()
     log = upload_log.join(known, ["workspace_id", "filename"], "left_anti").select(
         "workspace_id", "filename", "file_type", "row_count",
-        F.col("uploaded_at").alias("time"), F.lit("log").alias("source"))
+        F.col("uploaded_at").cast("timestamp").alias("time"), F.lit("log").alias("source"))
     both = session.unionByName(log)
     ranked = top_k(both, ["workspace_id"],
                    [F.col("time").desc_nulls_last(), F.col("filename").asc(),
@@ -103,7 +103,7 @@ def latest_settings(changes: DataFrame) -> DataFrame:
         F.max(F.struct("changed_at", "change_id", "op", "payload")).alias("b"))
     return latest.filter(F.col("b.op") != "delete").select(
         *keys, F.col("b.change_id").alias("change_id"), F.col("b.payload").alias("payload"),
-        F.col("b.changed_at").alias("changed_at"))
+        F.col("b.changed_at").cast("timestamp").alias("changed_at"))
 
 
 def invalid_setting_changes(changes: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def merge_settings(current: DataFrame, changes: DataFrame) -> DataFrame:
     merged = stored.unionByName(batch).groupBy(*keys).agg(F.max("b").alias("b"))
     return merged.filter(F.col("b.op") != "delete").select(
         *keys, F.col("b.change_id").alias("change_id"), F.col("b.payload").alias("payload"),
-        F.col("b.changed_at").alias("changed_at"))
+        F.col("b.changed_at").cast("timestamp").alias("changed_at"))
 
 
 PURGED_TABLES = ["workspace_members", "upload_log", "setting_changes"]
@@ -194,3 +194,53 @@ def latest_settings_job(spark: SparkSession, base_dir: str):
 def purge_workspaces_job(spark: SparkSession, base_dir: str):
     return purge_workspaces(read_table(spark, base_dir, "workspaces"),
                             _tables(spark, base_dir, PURGED_TABLES + KEPT_TABLES))
+
+
+# Reference SQL (DuckDB) used by the tests as an independent second implementation.
+AUDIT_TRAIL_SQL = """SELECT * FROM (SELECT a.workspace_id,
+  CAST(row_number() OVER (PARTITION BY a.workspace_id ORDER BY a.created_at DESC, a.log_id DESC)
+    AS INTEGER) AS rank, a.log_id, a.user_id, a.action, a.details, a.created_at,
+  CASE WHEN u.user_id IS NULL THEN 'Unknown' ELSE u.email END AS user_email,
+  CASE WHEN u.user_id IS NULL THEN 'Unknown User' ELSE u.full_name END AS user_name
+  FROM activity_log a LEFT JOIN app_users u ON a.user_id = u.user_id
+  WHERE a.workspace_id IS NOT NULL) WHERE rank <= 100"""
+MEMBER_SCOPE_SQL = """SELECT user_id, workspace_id, COALESCE(bool_or(role = 'Owner'), false) AS is_owner,
+  list_sort(list(DISTINCT role) FILTER (WHERE role IS NOT NULL)) AS roles
+FROM workspace_members m
+WHERE user_id IS NOT NULL AND workspace_id IN (
+  SELECT workspace_id FROM workspaces WHERE deleted_at IS NULL)
+GROUP BY user_id, workspace_id"""
+RECENT_UPLOADS_SQL = """WITH s AS (SELECT workspace_id, filename, file_type, row_count,
+    upload_time AS time, 'session' AS source FROM session_uploads),
+l AS (SELECT workspace_id, filename, file_type, row_count, uploaded_at AS time, 'log' AS source
+      FROM upload_log u WHERE NOT EXISTS (SELECT 1 FROM session_uploads x
+        WHERE x.workspace_id = u.workspace_id AND x.filename = u.filename))
+SELECT workspace_id, rank, filename, file_type, row_count, time, source FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY workspace_id
+    ORDER BY time DESC NULLS LAST, filename, source) AS INTEGER) AS rank
+  FROM (SELECT * FROM s UNION ALL SELECT * FROM l)) WHERE rank <= 5"""
+LATEST_SETTINGS_SQL = """WITH k AS (SELECT change_id, entity, workspace_id,
+    CASE WHEN entity = 'column_mapping' THEN NULL ELSE user_id END AS user_id,
+    CASE WHEN entity = 'column_mapping' THEN file_type END AS file_type, op, payload, changed_at
+  FROM setting_changes
+  WHERE op <> 'save' OR (json_valid(payload) AND json_type(payload) = 'OBJECT')),
+r AS (SELECT *, row_number() OVER (PARTITION BY entity, workspace_id, user_id, file_type
+        ORDER BY changed_at DESC, change_id DESC) AS n FROM k)
+SELECT entity, workspace_id, user_id, file_type, change_id, payload, changed_at
+FROM r WHERE n = 1 AND op <> 'delete'"""
+PURGE_WORKSPACES_SQL = """WITH d AS (SELECT DISTINCT workspace_id FROM workspaces
+  WHERE deleted_at IS NOT NULL)
+SELECT 'workspace_members' AS table_name,
+  CAST(count(*) FILTER (WHERE workspace_id IS NULL OR workspace_id NOT IN (SELECT * FROM d))
+    AS BIGINT) AS rows_kept,
+  CAST(count(*) FILTER (WHERE workspace_id IN (SELECT * FROM d)) AS BIGINT) AS rows_removed
+FROM workspace_members
+UNION ALL SELECT 'upload_log',
+  CAST(count(*) FILTER (WHERE workspace_id IS NULL OR workspace_id NOT IN (SELECT * FROM d))
+    AS BIGINT), CAST(count(*) FILTER (WHERE workspace_id IN (SELECT * FROM d)) AS BIGINT)
+FROM upload_log
+UNION ALL SELECT 'setting_changes',
+  CAST(count(*) FILTER (WHERE workspace_id IS NULL OR workspace_id NOT IN (SELECT * FROM d))
+    AS BIGINT), CAST(count(*) FILTER (WHERE workspace_id IN (SELECT * FROM d)) AS BIGINT)
+FROM setting_changes
+UNION ALL SELECT 'activity_log', CAST(count(*) AS BIGINT), CAST(0 AS BIGINT) FROM activity_log"""

@@ -9,9 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark.functions.amounts import with_amount, with_compact_amount
+from funnelspark.functions.amounts import (
+    sql_amount,
+    sql_cleaned_amount_text,
+    sql_compact_amount,
+    sql_strip,
+    with_amount,
+    with_compact_amount,
+)
 from funnelspark.functions.text import strip_ws
-from funnelspark.functions.timestamps import with_timestamp
+from funnelspark.functions.timestamps import sql_timestamp, with_timestamp
 from funnelspark.sources.tables import BUYERS, VISITORS, buyer_rows, visitor_rows
 
 # Gender codes and words (trimmed, upper-cased) and the standard label they map to.
@@ -144,3 +151,29 @@ def composite_identity_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trim_strings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return trim_strings(buyer_rows(spark, base_dir))
+
+
+# Reference SQL (DuckDB) used by the tests as an independent second implementation.
+PARSE_AMOUNTS_SQL = f"""SELECT row_id, revenue, {sql_amount('s')} AS amount
+FROM (SELECT row_id, revenue, {sql_cleaned_amount_text('revenue')} AS s FROM buyer_rows)"""
+PARSE_COMPACT_AMOUNTS_SQL = f"""SELECT row_id, revenue, {sql_compact_amount('revenue')} AS amount
+FROM buyer_rows"""
+COERCE_TIMESTAMPS_SQL = f"""SELECT 'buyers' AS file_type, row_id, order_date AS raw,
+  {sql_timestamp('order_date')} AS ts FROM buyer_rows
+UNION ALL SELECT 'visitors', row_id, visit_date, {sql_timestamp('visit_date')} FROM visitor_rows"""
+NORMALIZE_GENDER_SQL = f"""SELECT row_id, gender, COALESCE(CASE upper({sql_strip('gender')})
+  {' '.join(f"WHEN '{k}' THEN '{v}'" for k, v in GENDER_LABELS.items())} END, gender)
+  AS gender_label FROM buyer_rows"""
+URL_DOMAINS_SQL = f"""SELECT row_id, page_url,
+  COALESCE({' OR '.join(f"contains(lower(page_url), '{m}')" for m in URL_MARKERS)}, false) AS is_url,
+  CASE WHEN contains(page_url, '://')
+    THEN regexp_replace(regexp_extract(page_url, '://([^/?#]*)', 1), '^www\\.', '')
+    ELSE page_url END AS domain
+FROM visitor_rows"""
+COMPOSITE_IDENTITY_SQL = """SELECT row_id,
+  COALESCE(CASE WHEN name IS NULL THEN NULL WHEN contains(name, ' ')
+    THEN substr(name, 1, strpos(name, ' ') - 1) ELSE name END, '') || ' ' ||
+  COALESCE(CASE WHEN name IS NULL THEN NULL WHEN contains(name, ' ')
+    THEN substr(name, strpos(name, ' ') + 1) ELSE '' END, '') || ' ' ||
+  COALESCE(personal_state, '') AS identity
+FROM buyer_rows"""

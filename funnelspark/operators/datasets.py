@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark.functions.timestamps import with_timestamp
+from funnelspark.functions.timestamps import sql_timestamp, with_timestamp
 from funnelspark.sources.tables import BUYERS, VISITORS, buyer_rows, read_table, visitor_rows
 
 
@@ -127,3 +127,49 @@ def dataset_status_job(spark: SparkSession, base_dir: str):
     return dataset_status(read_table(spark, base_dir, "workspaces"),
                           read_table(spark, base_dir, "upload_log"),
                           buyer_rows(spark, base_dir), visitor_rows(spark, base_dir))
+
+
+# Reference SQL (DuckDB) used by the tests as an independent second implementation.
+def _sql_current(table: str) -> str:
+    return f"""SELECT workspace_id, upload_id FROM (
+  SELECT p.workspace_id, p.upload_id, row_number() OVER (PARTITION BY p.workspace_id
+    ORDER BY l.uploaded_at DESC NULLS LAST, p.upload_id DESC) AS n
+  FROM (SELECT DISTINCT workspace_id, upload_id FROM {table}) p
+  JOIN upload_log l ON l.upload_id = p.upload_id) WHERE n = 1"""
+
+
+CURRENT_DATASET_ROWS_SQL = f"""SELECT 'buyers' AS file_type, workspace_id, upload_id, row_id
+FROM buyer_rows JOIN ({_sql_current('buyer_rows')}) USING (workspace_id, upload_id)
+UNION ALL SELECT 'visitors', workspace_id, upload_id, row_id
+FROM visitor_rows JOIN ({_sql_current('visitor_rows')}) USING (workspace_id, upload_id)"""
+
+CONVERSION_RATE_SQL = f"""WITH b AS (SELECT c.workspace_id, count(DISTINCT r.email) AS buyers
+    FROM ({_sql_current('buyer_rows')}) c JOIN buyer_rows r USING (workspace_id, upload_id)
+    GROUP BY c.workspace_id),
+v AS (SELECT c.workspace_id, count(DISTINCT r.email) AS visitors
+    FROM ({_sql_current('visitor_rows')}) c JOIN visitor_rows r USING (workspace_id, upload_id)
+    GROUP BY c.workspace_id)
+SELECT workspace_id, CAST(COALESCE(buyers, 0) AS BIGINT) AS buyers,
+  CAST(COALESCE(visitors, 0) AS BIGINT) AS visitors,
+  COALESCE(100.0 * COALESCE(buyers, 0) / NULLIF(visitors, 0), 0.0) AS conversion_rate
+FROM b FULL JOIN v USING (workspace_id)"""
+
+VISITORS_VS_BUYERS_DAILY_SQL = f"""WITH v AS (
+  SELECT workspace_id, CAST({sql_timestamp('visit_date')} AS DATE) AS day, count(*) AS visitors
+  FROM visitor_rows JOIN ({_sql_current('visitor_rows')}) USING (workspace_id, upload_id)
+  WHERE {sql_timestamp('visit_date')} IS NOT NULL GROUP BY ALL),
+b AS (SELECT workspace_id, CAST({sql_timestamp('order_date')} AS DATE) AS day, count(*) AS buyers
+  FROM buyer_rows JOIN ({_sql_current('buyer_rows')}) USING (workspace_id, upload_id)
+  WHERE {sql_timestamp('order_date')} IS NOT NULL GROUP BY ALL)
+SELECT workspace_id, day, CAST(COALESCE(visitors, 0) AS BIGINT) AS visitors,
+  CAST(COALESCE(buyers, 0) AS BIGINT) AS buyers FROM v FULL JOIN b USING (workspace_id, day)"""
+
+DATASET_STATUS_SQL = f"""WITH b AS (SELECT workspace_id, count(*) AS n FROM buyer_rows
+    JOIN ({_sql_current('buyer_rows')}) USING (workspace_id, upload_id) GROUP BY ALL),
+v AS (SELECT workspace_id, count(*) AS n FROM visitor_rows
+    JOIN ({_sql_current('visitor_rows')}) USING (workspace_id, upload_id) GROUP BY ALL)
+SELECT w.workspace_id, b.n IS NOT NULL AS buyers_loaded, CAST(COALESCE(b.n, 0) AS BIGINT)
+  AS buyers_rows, v.n IS NOT NULL AS visitors_loaded, CAST(COALESCE(v.n, 0) AS BIGINT)
+  AS visitors_rows
+FROM (SELECT DISTINCT workspace_id FROM workspaces WHERE deleted_at IS NULL) w
+LEFT JOIN b USING (workspace_id) LEFT JOIN v USING (workspace_id)"""

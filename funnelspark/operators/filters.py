@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelspark.functions.ranking import number_all, top_k
+from funnelspark.functions.amounts import sql_strip
 from funnelspark.functions.text import strip_ws
-from funnelspark.functions.timestamps import ts_lit, with_timestamp
-from funnelspark.operators.cleaning import is_url_value
+from funnelspark.functions.timestamps import sql_timestamp, ts_lit, with_timestamp
+from funnelspark.operators.cleaning import URL_MARKERS, is_url_value
 from funnelspark.sources.tables import buyer_rows, visitor_rows
 
 # Demographic list of a filter set -> buyers column it filters.
@@ -265,3 +266,56 @@ def visitor_facet_options_job(spark: SparkSession, base_dir: str):
 def date_bounds_job(spark: SparkSession, base_dir: str,
                     as_of: dt.datetime = dt.datetime(2026, 6, 30)):
     return date_bounds(buyer_rows(spark, base_dir), as_of)
+
+
+# Reference SQL (DuckDB) used by the tests as an independent second implementation.
+def _sql_in(col: str, values: list[str]) -> str:
+    return f"{col} IN ({', '.join(repr(v) for v in values)})"
+
+
+_TS = sql_timestamp("order_date")
+FILTER_DATE_RANGE_SQL = f"""SELECT row_id FROM buyer_rows
+WHERE {_TS} >= TIMESTAMP '2025-06-01' AND {_TS} < TIMESTAMP '2025-09-01'"""
+FILTER_EXACT_SQL = "SELECT row_id FROM buyer_rows WHERE source IN ('social', 'email')"
+FILTER_DEMOGRAPHICS_SQL = f"""SELECT row_id FROM buyer_rows
+WHERE upper({sql_strip('gender')}) IN ('F', 'FEMALE') AND upper({sql_strip('personal_state')}) = 'CA'"""
+SEGMENT_COVERAGE_SQL = f"""SELECT upload_id, CAST(count(*) FILTER (WHERE m) AS BIGINT) AS matched_rows,
+  CAST(count(*) AS BIGINT) AS total_rows, 100.0 * count(*) FILTER (WHERE m) / count(*) AS match_pct,
+  4 AS active_filters
+FROM (SELECT upload_id, COALESCE({_TS} >= TIMESTAMP '2025-06-01'
+        AND {_TS} < TIMESTAMP '2026-01-01', false)
+        AND COALESCE(source IN ('social', 'email'), false)
+        AND COALESCE(upper({sql_strip('gender')}) IN ('F', 'FEMALE'), false)
+        AND COALESCE(upper({sql_strip('personal_state')}) IN ('CA', 'NY'), false) AS m
+      FROM buyer_rows) GROUP BY upload_id"""
+VISITOR_SEGMENT_FILTER_SQL = f"""WITH f AS (SELECT upload_id, row_id,
+    COALESCE({sql_timestamp('visit_date')} >= TIMESTAMP '2025-09-01'
+      AND {sql_timestamp('visit_date')} < TIMESTAMP '2025-11-01', false)
+    AND COALESCE(gender IN ('M', 'F'), false) AND COALESCE(personal_state IN ('CA', 'TX'), false)
+      AS m FROM visitor_rows),
+t AS (SELECT upload_id, count(*) AS total_rows, count(*) FILTER (WHERE m) AS matched_rows
+      FROM f GROUP BY upload_id)
+SELECT upload_id, row_id, CAST(total_rows AS BIGINT) AS total_rows,
+  CAST(matched_rows AS BIGINT) AS matched_rows FROM f JOIN t USING (upload_id) WHERE m"""
+
+
+def _sql_facets(table: str, facets: list[str], drop: list[str], no_urls: bool,
+                limit: int | None) -> str:
+    cells = " UNION ALL ".join(
+        f"SELECT upload_id, '{f}' AS facet, {sql_strip(f)} AS value FROM {table}" for f in facets)
+    url = " OR ".join(f"contains(lower(value), '{m}')" for m in URL_MARKERS)
+    url_cond = f"AND NOT ({url})" if no_urls else ""
+    keep = f"WHERE position <= {limit}" if limit else ""
+    return f"""SELECT * FROM (SELECT upload_id, facet, value,
+  CAST(row_number() OVER (PARTITION BY upload_id, facet ORDER BY value) AS INTEGER) AS position
+  FROM (SELECT DISTINCT upload_id, facet, value FROM ({cells})
+        WHERE value IS NOT NULL AND NOT {_sql_in('lower(value)', drop)} {url_cond})) {keep}"""
+
+
+FACET_OPTIONS_SQL = _sql_facets("buyer_rows", BUYER_FACETS, PLACEHOLDER_VALUES, True, 100)
+VISITOR_FACET_OPTIONS_SQL = _sql_facets("visitor_rows", VISITOR_FACETS,
+                                        VISITOR_PLACEHOLDER_VALUES, False, None)
+DATE_BOUNDS_SQL = f"""SELECT upload_id,
+  COALESCE(CAST(min({_TS}) AS DATE), DATE '2026-05-31') AS start_date,
+  COALESCE(CAST(max({_TS}) AS DATE), DATE '2026-06-30') AS end_date,
+  min({_TS}) IS NOT NULL AS from_data FROM buyer_rows GROUP BY upload_id"""

@@ -32,3 +32,12 @@ def preview_page(rows: DataFrame, sort_column: str = "email", limit: int = PREVI
 
 def preview_page_job(spark: SparkSession, base_dir: str, sort_column: str = "email"):
     return preview_page(visitor_rows(spark, base_dir), sort_column)
+
+
+# Reference SQL (DuckDB) used by the tests as an independent second implementation.
+PREVIEW_PAGE_SQL = """SELECT upload_id, position, CAST((position - 1) // 20 + 1 AS INTEGER) AS page,
+  row_id, total_rows FROM (
+  SELECT upload_id, row_id, CAST(row_number() OVER (PARTITION BY upload_id
+    ORDER BY CAST(email AS VARCHAR) ASC NULLS LAST, row_id) AS INTEGER) AS position,
+    CAST(count(*) OVER (PARTITION BY upload_id) AS BIGINT) AS total_rows
+  FROM visitor_rows) WHERE position <= 100"""

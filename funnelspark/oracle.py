@@ -4,7 +4,16 @@ Each statement reads the stored tables as views named after them.  The statement
 beside the code of their queries; this module only collects them.
 """
 
-from funnelspark.operators import kpis, rankings, timeseries
+from funnelspark.operators import (
+    catalog,
+    cleaning,
+    datasets,
+    filters,
+    kpis,
+    preview,
+    rankings,
+    timeseries,
+)
 
 ORACLE_SQL: dict[str, str] = {
     "total_revenue": kpis.TOTAL_REVENUE_SQL,
@@ -31,4 +40,28 @@ ORACLE_SQL: dict[str, str] = {
     "activity_over_time": timeseries.ACTIVITY_OVER_TIME_SQL,
     "conversion_trend": timeseries.CONVERSION_TREND_SQL,
     "new_vs_returning_over_time": timeseries.NEW_VS_RETURNING_OVER_TIME_SQL,
+    "filter_date_range": filters.FILTER_DATE_RANGE_SQL,
+    "filter_exact": filters.FILTER_EXACT_SQL,
+    "filter_demographics": filters.FILTER_DEMOGRAPHICS_SQL,
+    "segment_coverage": filters.SEGMENT_COVERAGE_SQL,
+    "visitor_segment_filter": filters.VISITOR_SEGMENT_FILTER_SQL,
+    "facet_options": filters.FACET_OPTIONS_SQL,
+    "visitor_facet_options": filters.VISITOR_FACET_OPTIONS_SQL,
+    "date_bounds": filters.DATE_BOUNDS_SQL,
+    "parse_amounts": cleaning.PARSE_AMOUNTS_SQL,
+    "parse_compact_amounts": cleaning.PARSE_COMPACT_AMOUNTS_SQL,
+    "coerce_timestamps": cleaning.COERCE_TIMESTAMPS_SQL,
+    "normalize_gender": cleaning.NORMALIZE_GENDER_SQL,
+    "url_domains": cleaning.URL_DOMAINS_SQL,
+    "composite_identity": cleaning.COMPOSITE_IDENTITY_SQL,
+    "audit_trail": catalog.AUDIT_TRAIL_SQL,
+    "member_scope": catalog.MEMBER_SCOPE_SQL,
+    "recent_uploads": catalog.RECENT_UPLOADS_SQL,
+    "latest_settings": catalog.LATEST_SETTINGS_SQL,
+    "purge_workspaces": catalog.PURGE_WORKSPACES_SQL,
+    "current_dataset_rows": datasets.CURRENT_DATASET_ROWS_SQL,
+    "conversion_rate": datasets.CONVERSION_RATE_SQL,
+    "visitors_vs_buyers_daily": datasets.VISITORS_VS_BUYERS_DAILY_SQL,
+    "dataset_status": datasets.DATASET_STATUS_SQL,
+    "preview_page": preview.PREVIEW_PAGE_SQL,
 }

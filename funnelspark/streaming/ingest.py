@@ -86,7 +86,8 @@ def run_stream_ingest(spark: SparkSession, source: DataFrame, store_dir: str,
 def stored_datasets(spark: SparkSession, store_dir: str) -> DataFrame:
     """workspace_id, file_type, file_id, row_id, column_name, value of the store."""
     return spark.read.parquet(f"{store_dir.rstrip('/')}/datasets").select(
-        "workspace_id", "file_type", "file_id", "row_id", "column_name", "value")
+        F.col("workspace_id").cast("bigint").alias("workspace_id"), "file_type", "file_id",
+        "row_id", "column_name", "value")
 
 
 def stream_ingest_exports_job(spark: SparkSession, base_dir: str):

@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -23,6 +24,14 @@ def duckdb_result(sql: str, table_dir: str) -> pd.DataFrame:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, (np.ndarray, list, tuple)):
+        return tuple(_norm(v) for v in value)
+    if pd.isna(value):
+        return None
+    if isinstance(value, np.generic):
+        value = value.item()
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime.combine(value, dt.time())
     if isinstance(value, float):
         if math.isnan(value):
             return None
@@ -31,12 +40,6 @@ def _norm(value):
         return value.to_pydatetime().replace(tzinfo=None)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
-    if hasattr(value, "tolist"):
-        return tuple(_norm(v) for v in value.tolist())
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    if hasattr(value, "item"):
-        return _norm(value.item())
     return value
 
 

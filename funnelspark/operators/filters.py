@@ -1,8 +1,12 @@
 """Segment filters of the dashboards, and the filter choices offered to users.
 
 A :class:`FilterSet` is a day range plus value lists.  It compiles to one Spark
-predicate, so Catalyst can push the parts it understands to the scan and the rest runs
-in the same code-generated stage as the projection.
+predicate, so Catalyst can push the parts it understands (exact value lists) to the
+Parquet scan and the rest runs in the same code-generated stage as the projection.
+
+Predicates are left three-valued: a null value or time yields null, which a filter or
+``count_if`` treats as not matched.  Wrapping them in ``coalesce(..., false)`` would
+hide them from filter pushdown.
 """
 
 from __future__ import annotations
@@ -94,14 +98,14 @@ def date_range_predicate(ts: Column, start_date, end_date) -> Column:
         return F.lit(True)
     start = ts_lit(start_date)
     stop = ts_lit(end_date + dt.timedelta(days=1))
-    return F.coalesce((ts >= start) & (ts < stop), F.lit(False))
+    return (ts >= start) & (ts < stop)
 
 
 def exact_predicate(col: Column, values: list[str]) -> Column:
     """Exact text match against a list; an empty list keeps every row, null never matches."""
     if not values:
         return F.lit(True)
-    return F.coalesce(col.isin(list(values)), F.lit(False))
+    return col.isin(list(values))
 
 
 def folded_predicate(col: Column, values: list[str]) -> Column:
@@ -109,7 +113,7 @@ def folded_predicate(col: Column, values: list[str]) -> Column:
     if not values:
         return F.lit(True)
     wanted = sorted({v.strip().upper() for v in values})
-    return F.coalesce(F.upper(strip_ws(col.cast("string"))).isin(wanted), F.lit(False))
+    return F.upper(strip_ws(col.cast("string"))).isin(wanted)
 
 
 def segment_predicate(fs: FilterSet, ts: Column) -> Column:

@@ -244,3 +244,7 @@ UNION ALL SELECT 'setting_changes',
     AS BIGINT), CAST(count(*) FILTER (WHERE workspace_id IN (SELECT * FROM d)) AS BIGINT)
 FROM setting_changes
 UNION ALL SELECT 'activity_log', CAST(count(*) AS BIGINT), CAST(0 AS BIGINT) FROM activity_log"""
+
+
+def invalid_setting_changes_job(spark: SparkSession, base_dir: str):
+    return invalid_setting_changes(read_table(spark, base_dir, "setting_changes"))

@@ -169,16 +169,28 @@ def pick_by_aliases(traits: DataFrame, aliases: Sequence[str]) -> DataFrame:
 
 
 def resolve_roles(traits: DataFrame, roles: dict[str, list[str]] | None = None) -> DataFrame:
-    """file_type, upload_id, role, column_name, pass, alias (nulls when no column fits)."""
+    """file_type, upload_id, role, column_name, pass, alias (nulls when no column fits).
+
+    Every (role, alias) pair is attached to every column with one ``explode`` and all
+    roles are decided in a single aggregation per (dataset, role).
+    """
     roles = roles or DEFAULT_ROLES
-    picks = None
-    for role, aliases in roles.items():
-        cands = alias_candidates(traits, aliases, ~F.col("is_url"), ~F.col("is_url"))
-        best = cands.groupBy(*DS).agg(
-            F.min(F.struct("pass", "alias_rank", "position", "column_name", "alias")).alias("b")
-        ).select(*DS, F.lit(role).alias("role"), F.col("b.column_name").alias("column_name"),
-                 F.col("b.pass").alias("pass"), F.col("b.alias").alias("alias"))
-        picks = best if picks is None else picks.unionByName(best)
+    pairs = F.array(*[F.struct(F.lit(role).alias("role"), F.lit(a).alias("alias"),
+                               F.lit(i).alias("alias_rank"))
+                      for role, aliases in roles.items() for i, a in enumerate(aliases)])
+    x = traits.select(*COL, "distinct_count", "rows", "is_url", F.explode(pairs).alias("p"))
+    name = F.lower(F.col("column_name"))
+    alias = F.col("p.alias")
+    guard = F.col("distinct_count") <= F.least(F.col("rows") / 2.0, F.lit(100.0))
+    pass_no = (F.when(~F.col("is_url") & (name == alias), F.lit(1))
+               .when(~F.col("is_url") & F.contains(name, alias) & guard, F.lit(2)))
+    cands = x.select(*DS, F.col("p.role").alias("role"), pass_no.alias("pass"),
+                     F.col("p.alias_rank").alias("alias_rank"), "position", "column_name",
+                     alias.alias("alias")).filter(F.col("pass").isNotNull())
+    picks = cands.groupBy(*DS, "role").agg(
+        F.min(F.struct("pass", "alias_rank", "position", "column_name", "alias")).alias("b")
+    ).select(*DS, "role", F.col("b.column_name").alias("column_name"),
+             F.col("b.pass").alias("pass"), F.col("b.alias").alias("alias"))
     datasets = traits.select(*DS).distinct().select(
         *DS, F.explode(F.array(*[F.lit(r) for r in roles])).alias("role")
     )
@@ -205,22 +217,31 @@ def _first_by_position(df: DataFrame, cond: Column, out: str) -> DataFrame:
 
 
 def fallback_columns(values: DataFrame, traits: DataFrame) -> DataFrame:
-    """First usable numeric, date and category column of each dataset."""
-    counted = with_amount(values.select(*COL, "value", "n"), "value", "amount")
+    """First usable numeric, date and category column of each dataset.
+
+    Amounts are parsed only for the distinct values of candidate columns (not URL, ID
+    or date-named), so the expensive text grammar runs on a fraction of the cells.
+    """
+    numeric_ok = ~F.col("is_url") & ~F.col("is_id") & ~_date_named(F.col("column_name"))
+    candidates = traits.filter(numeric_ok).select(*COL)
+    counted = with_amount(values.join(candidates, COL, "left_semi").select(*COL, "value", "n"),
+                          "value", "amount")
     positive = counted.groupBy(*COL).agg(
         F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("n"))), F.lit(0)).alias("pos_rows")
     )
     t = traits.join(positive, COL, "left")
     t = with_timestamp(t, "first_present_value", "__first_ts")
-    numeric = (~F.col("is_url") & ~F.col("is_id") & ~_date_named(F.col("column_name"))
-               & (F.col("pos_rows") > 0.1 * F.col("rows")))
+    numeric = numeric_ok & (F.coalesce(F.col("pos_rows"), F.lit(0)) > 0.1 * F.col("rows"))
     dated = _date_named(F.col("column_name")) & F.col("__first_ts").isNotNull()
     category = ~F.col("is_url") & F.col("distinct_count").between(3, 49)
-    out = t.select(*DS).distinct()
-    for cond, name in ((numeric, "numeric_column"), (dated, "date_column"),
-                       (category, "category_column")):
-        out = out.join(_first_by_position(t, cond, name), DS, "left")
-    return out.select(*DS, "numeric_column", "date_column", "category_column")
+    picks = t.groupBy(*DS).agg(
+        F.min(F.when(numeric, F.struct("position", "column_name"))).alias("n"),
+        F.min(F.when(dated, F.struct("position", "column_name"))).alias("d"),
+        F.min(F.when(category, F.struct("position", "column_name"))).alias("c"),
+    )
+    return picks.select(*DS, F.col("n.column_name").alias("numeric_column"),
+                        F.col("d.column_name").alias("date_column"),
+                        F.col("c.column_name").alias("category_column"))
 
 
 CHANNEL_ALIASES = ["source", "utm_source", "traffic_source", "referrer", "channel", "medium",

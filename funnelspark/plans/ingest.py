@@ -225,3 +225,9 @@ def profile_snapshot_job(spark: SparkSession, base_dir: str):
 
 def rejected_files_job(spark: SparkSession, base_dir: str):
     return rejected_files(parse_exports(read_table(spark, base_dir, "export_files")))
+
+
+def missing_required_fields_job(spark: SparkSession, base_dir: str):
+    files = read_table(spark, base_dir, "export_files")
+    return missing_required_fields(files, parse_exports(files),
+                                   read_table(spark, base_dir, "setting_changes"))

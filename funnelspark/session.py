@@ -48,11 +48,14 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage. When it is unset (local runs and
-    tests) a fresh folder is created and recorded in the session, so later calls agree.
+    On a cluster this must be set to shared storage, and an unset value is an error.
+    Only a local-mode session without the setting (tests, single-machine runs) gets a
+    fresh folder, recorded in the session so later calls agree.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name shared storage on a cluster")
         current = tempfile.mkdtemp(prefix="funnelspark-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -177,3 +177,20 @@ COMPOSITE_IDENTITY_SQL = """SELECT row_id,
     THEN substr(name, strpos(name, ' ') + 1) ELSE '' END, '') || ' ' ||
   COALESCE(personal_state, '') AS identity
 FROM buyer_rows"""
+
+
+def trim_strings_sql(columns: list[tuple[str, str]]) -> str:
+    """Reference SQL of :func:`trim_strings` for a table with these (name, type) columns."""
+    cols = [sql_strip(f'"{n}"') + f' AS "{n}"' if t == "string" else f'"{n}"'
+            for n, t in columns]
+    return f"SELECT {', '.join(cols)} FROM buyer_rows"
+
+
+# Columns of the stored buyers table, in order, with their types.
+BUYER_COLUMNS = [("row_id", "bigint"), ("upload_id", "bigint"), ("workspace_id", "bigint"),
+                 ("line_no", "bigint")] + [(c, "string") for c in (
+    "email name order_date revenue ad_spend source campaign product quantity status "
+    "payment_method customer_id order_id gender age_range income_range net_worth "
+    "credit_rating homeowner married children personal_state personal_city company_name "
+    "job_title").split()]
+TRIM_STRINGS_SQL = trim_strings_sql(BUYER_COLUMNS)

@@ -28,7 +28,7 @@ from funnelspark.functions.text import (
     plain_decimal,
     strip_ws,
 )
-from funnelspark.functions.timestamps import with_timestamp
+from funnelspark.functions.timestamps import sql_timestamp, with_timestamp
 from funnelspark.sources.tables import (
     BUYERS,
     VISITORS,
@@ -460,3 +460,14 @@ def profile_dates_job(spark: SparkSession, base_dir: str):
     return profile_dates(buyer_rows(spark, base_dir), visitor_rows(spark, base_dir))
 
 
+
+
+# Reference SQL (DuckDB) used by the tests as an independent second implementation.
+PROFILE_DATES_SQL = f"""SELECT file_type, upload_id, column_name, min(ts) AS min_ts, max(ts) AS max_ts,
+  CAST(count(*) AS BIGINT) AS n_times FROM (
+  SELECT 'buyers' AS file_type, upload_id, 'order_date' AS column_name,
+    {sql_timestamp('order_date')} AS ts FROM buyer_rows
+  UNION ALL SELECT 'visitors', upload_id, 'visit_date', {sql_timestamp('visit_date')}
+    FROM visitor_rows
+  UNION ALL SELECT 'visitors', upload_id, 'loaded_at', loaded_at FROM visitor_rows)
+WHERE ts IS NOT NULL GROUP BY ALL"""

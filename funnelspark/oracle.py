@@ -5,6 +5,7 @@ beside the code of their queries; this module pairs each with its job so that te
 run both on the same tables and compare.
 """
 
+from funnelspark.plans import dashboard
 from funnelspark.operators import (
     catalog,
     cleaning,
@@ -12,11 +13,15 @@ from funnelspark.operators import (
     filters,
     kpis,
     preview,
+    profile,
     rankings,
     timeseries,
 )
 
 REFERENCE_SQL = {
+    "profile_dates": (profile.profile_dates_job, profile.PROFILE_DATES_SQL),
+    "visitor_page": (dashboard.visitor_page_job, dashboard.VISITOR_PAGE_SQL),
+    "trim_strings": (cleaning.trim_strings_job, cleaning.TRIM_STRINGS_SQL),
     "total_revenue": (kpis.total_revenue_job, kpis.TOTAL_REVENUE_SQL),
     "average_order_value": (kpis.average_order_value_job, kpis.AVERAGE_ORDER_VALUE_SQL),
     "repeat_rate": (kpis.repeat_rate_job, kpis.REPEAT_RATE_SQL),

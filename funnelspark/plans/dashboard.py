@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from funnelspark.functions.ranking import most_frequent
 from funnelspark.functions.text import strip_ws
 from funnelspark.operators.catalog import FILTERS, latest_settings
-from funnelspark.operators.datasets import current_rows, current_uploads
+from funnelspark.operators.datasets import _sql_current, current_rows, current_uploads
 from funnelspark.operators.filters import (
     DEMOGRAPHIC_COLUMNS,
     EXAMPLE_SEGMENT,
@@ -27,6 +27,8 @@ from funnelspark.operators.filters import (
 )
 from funnelspark.operators.kpis import (
     DEFAULT_AS_OF,
+    NEW_VS_RETURNING_SQL,
+    VISITOR_KPIS_SQL,
     prepare_buyers,
     revenue_kpis,
     visitor_kpis,
@@ -201,3 +203,13 @@ def saved_segment_kpis_job(spark: SparkSession, base_dir: str):
 def visitor_page_job(spark: SparkSession, base_dir: str):
     return visitor_page(read_table(spark, base_dir, "upload_log"), visitor_rows(spark, base_dir))
 
+
+
+# Reference SQL (DuckDB) used by the tests as an independent second implementation.
+VISITOR_PAGE_SQL = f"""WITH cur AS ({_sql_current('visitor_rows')}),
+v AS (SELECT r.* FROM visitor_rows r JOIN cur USING (workspace_id, upload_id)),
+k AS ({VISITOR_KPIS_SQL.replace('visitor_rows', 'v')}),
+n AS ({NEW_VS_RETURNING_SQL.replace('visitor_rows', 'v')})
+SELECT cur.workspace_id, cur.upload_id, total_rows, unique_visitors, unique_pct, male_pct,
+  female_pct, repeat_rate, top_state, top_income, top_age, new_visitors, returning_visitors
+FROM cur JOIN k USING (upload_id) JOIN n USING (upload_id)"""

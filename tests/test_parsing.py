@@ -125,3 +125,12 @@ def test_facet_options_drop_placeholders_and_urls(spark):
     got = [(r.facet, r.value, r.position) for r in
            facet_options(df).orderBy("facet", "position").collect()]
     assert got == [("source", "Social", 1), ("source", "email", 2), ("source", "social", 3)]
+
+
+def test_trim_strings_removes_unicode_white_space(spark):
+    from funnelspark.operators.cleaning import trim_strings
+
+    df = spark.createDataFrame([(1, "  x y  \t", "  ", None)],
+                               "row_id long, a string, b string, c string")
+    got = trim_strings(df).collect()[0]
+    assert (got.row_id, got.a, got.b, got.c) == (1, "x y", "", None)

@@ -85,7 +85,7 @@ def _keyed_changes(changes: DataFrame) -> DataFrame:
         "change_id", "entity", "workspace_id",
         F.when(~is_map, F.col("user_id")).alias("user_id"),
         F.when(is_map, F.col("file_type")).alias("file_type"),
-        "op", "payload", "changed_at",
+        "op", "payload", F.col("changed_at").cast("timestamp").alias("changed_at"),
         ((F.col("op") != "save") | F.coalesce(valid_json, F.lit(False))).alias("valid"),
     )
 

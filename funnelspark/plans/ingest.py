@@ -139,6 +139,7 @@ def missing_required_fields(export_files: DataFrame, parsed: DataFrame,
 def export_csv(buyers: DataFrame, out_dir: str) -> DataFrame:
     """Write one delimited-text folder per upload with a header, and read it back.
 
+    Also appends one 'export' audit event per upload to ``out_dir``/export_events.
     Output: every row as text, empty fields as null, read back from the written files.
     """
     path = f"{out_dir.rstrip('/')}/exports"
@@ -149,6 +150,7 @@ def export_csv(buyers: DataFrame, out_dir: str) -> DataFrame:
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").option("lineSep", "\n")
      .csv(path))
+    export_events(buyers).write.mode("append").parquet(f"{out_dir.rstrip('/')}/export_events")
     schema = ", ".join(f"`{c}` string" for c in buyers.columns) + ", export_upload string"
     back = (buyers.sparkSession.read.schema(schema).option("header", True)
             .option("multiLine", True).option("escape", '"').option("quote", '"')
@@ -160,7 +162,10 @@ def export_csv(buyers: DataFrame, out_dir: str) -> DataFrame:
 
 def export_events(buyers: DataFrame) -> DataFrame:
     """One 'export' audit event per exported upload."""
-    return buyers.groupBy("upload_id", "workspace_id").agg(F.count(F.lit(1)).alias("rows")).select(
+    ws = (F.min("workspace_id") if "workspace_id" in buyers.columns
+          else F.lit(None).cast("bigint"))
+    return buyers.groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows"),
+                                           ws.alias("workspace_id")).select(
         "workspace_id", F.lit("export").alias("action"),
         F.format_string("exported upload %d (%d rows)", "upload_id", "rows").alias("details"),
         F.current_timestamp().alias("created_at"))

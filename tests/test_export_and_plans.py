@@ -51,3 +51,17 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     df = channel_performance(spark.read.parquet(f"{sf0001}/buyer_rows.parquet"))
     plan = _plan(df)
     assert "ReadSchema: struct<upload_id:bigint,revenue:string,source:string>" in plan
+
+
+def test_merging_change_batches_equals_folding_the_whole_log(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from funnelspark.operators.catalog import latest_settings, merge_settings
+
+    changes = spark.read.parquet(f"{sf001}/setting_changes.parquet")
+    cut = changes.agg(F.percentile_approx("change_id", 0.5)).collect()[0][0]
+    first = changes.filter(F.col("change_id") <= cut)
+    second = changes.filter(F.col("change_id") > cut)
+    merged = merge_settings(latest_settings(first), second)
+    assert sorted(tuple(r) for r in merged.collect()) == sorted(
+        tuple(r) for r in latest_settings(changes).collect())

@@ -103,7 +103,8 @@ def _with_compact_columns(df: DataFrame, text: Column, prefix: str) -> DataFrame
     return out.drop(*[f"{prefix}{k}" for k in ("n", "p0", "p1", "whole", "v0", "v1", "vw")])
 
 
-def with_amount(df: DataFrame, source: str, target: str = "amount") -> DataFrame:
+def with_amount(df: DataFrame, source: str, target: str = "amount",
+                legacy: bool = False) -> DataFrame:
     """Add ``target``: the revenue text in ``source`` read as a double, never null.
 
     The text is lower-cased, ``$`` and ``,`` removed, and trimmed; the first rule that
@@ -118,6 +119,10 @@ def with_amount(df: DataFrame, source: str, target: str = "amount") -> DataFrame
     7. the digits and dots of the text as a number, else 0.
 
     A failed reading in rules 2-4 gives 0.
+
+    With ``legacy=True`` rule 6 is skipped, reproducing the original single-machine
+    reading exactly: '-50' reads as 50 (the sign is not a digit) and '$100K-$500K' as
+    100500.  Use it only to reconcile with reports made that way.
     """
     p = f"__{target}_"
     s = F.col(f"{p}s")
@@ -152,7 +157,9 @@ def with_amount(df: DataFrame, source: str, target: str = "amount") -> DataFrame
         .when(F.contains(s, F.lit("over")), F.coalesce(F.col(f"{p}over"), zero))
         .when(F.contains(s, F.lit(" to ")), F.coalesce(F.col(f"{p}to"), zero))
         .otherwise(
-            F.coalesce(F.col(f"{p}worded"), F.col(f"{p}compact"), F.col(f"{p}digits"), zero)
+            F.coalesce(F.col(f"{p}worded"),
+                       F.lit(None).cast("double") if legacy else F.col(f"{p}compact"),
+                       F.col(f"{p}digits"), zero)
         )
     )
     temps = ["s", "uw", "ow", "lw", "hw", "aw", "dg", "compact", "under", "over", "to",

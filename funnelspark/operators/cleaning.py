@@ -46,6 +46,11 @@ def parse_amounts(buyers: DataFrame) -> DataFrame:
     return with_amount(buyers.select("row_id", "revenue"), "revenue")
 
 
+def parse_amounts_legacy(buyers: DataFrame) -> DataFrame:
+    """row_id, revenue, amount read by the original rules (no compact values, no signs)."""
+    return with_amount(buyers.select("row_id", "revenue"), "revenue", legacy=True)
+
+
 def parse_compact_amounts(buyers: DataFrame) -> DataFrame:
     """row_id, revenue, amount: the revenue text read by the compact grammar only."""
     return with_compact_amount(buyers.select("row_id", "revenue"), "revenue")
@@ -129,6 +134,10 @@ def parse_amounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_amounts(buyer_rows(spark, base_dir))
 
 
+def parse_amounts_legacy_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return parse_amounts_legacy(buyer_rows(spark, base_dir))
+
+
 def parse_compact_amounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_compact_amounts(buyer_rows(spark, base_dir))
 

@@ -218,9 +218,12 @@ def visitor_facet_options(visitors: DataFrame) -> DataFrame:
     )
 
 
-def date_bounds(buyers: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """upload_id, start_date, end_date, from_data: the default date range of a dataset."""
-    timed = with_timestamp(buyers.select("upload_id", "order_date"), "order_date")
+def date_bounds(buyers: DataFrame, as_of: dt.datetime, date_col: str = "order_date") -> DataFrame:
+    """upload_id, start_date, end_date, from_data: the default date range of a dataset.
+
+    ``date_col`` is the text date column (order_date for buyers, visit_date for visitors).
+    """
+    timed = with_timestamp(buyers.select("upload_id", date_col), date_col)
     span = timed.groupBy("upload_id").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
     as_of_day = ts_lit(as_of).cast("date")
     from_data = F.col("lo").isNotNull()
@@ -233,6 +236,11 @@ def date_bounds(buyers: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
+def visitor_date_bounds_job(spark: SparkSession, base_dir: str,
+                            as_of: dt.datetime = dt.datetime(2026, 6, 30)):
+    return date_bounds(visitor_rows(spark, base_dir), as_of, "visit_date")
+
+
 def filter_date_range_job(spark: SparkSession, base_dir: str,
                           start_date=dt.date(2025, 6, 1), end_date=dt.date(2025, 8, 31)):
     return filter_date_range(buyer_rows(spark, base_dir), start_date, end_date)

@@ -134,3 +134,13 @@ def test_trim_strings_removes_unicode_white_space(spark):
                                "row_id long, a string, b string, c string")
     got = trim_strings(df).collect()[0]
     assert (got.row_id, got.a, got.b, got.c) == (1, "x y", "", None)
+
+
+def test_legacy_amounts_drop_signs_and_compact_values(spark):
+    from funnelspark.functions.amounts import with_amount
+
+    cases = [("-50", 50.0), ("$100K-$500K", 100500.0), ("50k", 50.0), ("5 million", 5e6),
+             ("Under 1 Million", 5e5), ("1.2.3", 0.0), ("$1,234.50", 1234.5)]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, t string")
+    got = {r.i: r.a for r in with_amount(df, "t", "a", legacy=True).collect()}
+    assert [got[i] for i in range(len(cases))] == [v for _, v in cases]

@@ -45,6 +45,16 @@ def build_session(
     return spark
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Make the session evaluate times in UTC, as every job here assumes.
+
+    Called whenever a job reads its tables, so a caller's session with another zone still
+    gets UTC days, hours and week buckets.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelspark.session import use_utc
+
 BUYERS = "buyers"
 VISITORS = "visitors"
 
@@ -18,7 +20,8 @@ META_COLUMNS = ("row_id", "upload_id", "workspace_id", "line_no", "loaded_at")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one stored Parquet table ``<base_dir>/<name>.parquet``."""
+    """Read one stored Parquet table ``<base_dir>/<name>.parquet`` (session set to UTC)."""
+    use_utc(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 

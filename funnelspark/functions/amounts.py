@@ -126,21 +126,35 @@ def with_amount(df: DataFrame, source: str, target: str = "amount",
     """
     p = f"__{target}_"
     s = F.col(f"{p}s")
+    rule = F.col(f"{p}rule")
     out = df.withColumn(f"{p}s", strip_ws(F.regexp_replace(F.lower(F.col(source)), r"[$,]", "")))
+    # Which rule decides, from cheap substring tests; plain numbers (the common case)
+    # are read at once and skip every split and pattern of the later rules.
+    rules = (
+        F.when(s.isNull() | s.isin("", "nan", "none"), F.lit(1))
+        .when(F.contains(s, F.lit("under")), F.lit(2))
+        .when(F.contains(s, F.lit("over")), F.lit(3))
+        .when(F.contains(s, F.lit(" to ")), F.lit(4))
+    )
+    if not legacy:
+        # A whole finite number is its own compact value (rule 6), so read it directly.
+        rules = rules.when(_number(s).isNotNull(), F.lit(0))
+    out = out.withColumn(f"{p}rule", rules.otherwise(F.lit(5)))
     to_parts = F.split(s, " to ", -1)
     out = out.withColumns(
         {
-            f"{p}uw": _words(F.replace(s, F.lit("under"), F.lit(""))),
-            f"{p}ow": _words(
+            f"{p}uw": F.when(rule == 2, _words(F.replace(s, F.lit("under"), F.lit("")))),
+            f"{p}ow": F.when(rule == 3, _words(
                 F.replace(F.replace(s, F.lit("and over"), F.lit("")), F.lit("over"), F.lit(""))
-            ),
-            f"{p}lw": _words(F.get(to_parts, 0)),
-            f"{p}hw": _words(F.get(to_parts, 1)),
-            f"{p}aw": _words(s),
-            f"{p}dg": F.regexp_replace(s, r"[^0-9.]", ""),
+            )),
+            f"{p}lw": F.when(rule == 4, _words(F.get(to_parts, 0))),
+            f"{p}hw": F.when(rule == 4, _words(F.get(to_parts, 1))),
+            f"{p}aw": F.when(rule == 5, _words(s)),
+            f"{p}dg": F.when(rule == 5, F.regexp_replace(s, r"[^0-9.]", "")),
+            f"{p}cs": F.when(rule == 5, s),
         }
     )
-    out = _with_compact_columns(out, s, p)
+    out = _with_compact_columns(out, F.col(f"{p}cs"), p)
     out = out.withColumns(
         {
             f"{p}under": _number_and_word(F.col(f"{p}uw")) / 2,
@@ -152,18 +166,19 @@ def with_amount(df: DataFrame, source: str, target: str = "amount",
     )
     zero = F.lit(0.0)
     value = (
-        F.when(s.isNull() | s.isin("", "nan", "none"), zero)
-        .when(F.contains(s, F.lit("under")), F.coalesce(F.col(f"{p}under"), zero))
-        .when(F.contains(s, F.lit("over")), F.coalesce(F.col(f"{p}over"), zero))
-        .when(F.contains(s, F.lit(" to ")), F.coalesce(F.col(f"{p}to"), zero))
+        F.when(rule == 0, _number(s))
+        .when(rule == 1, zero)
+        .when(rule == 2, F.coalesce(F.col(f"{p}under"), zero))
+        .when(rule == 3, F.coalesce(F.col(f"{p}over"), zero))
+        .when(rule == 4, F.coalesce(F.col(f"{p}to"), zero))
         .otherwise(
             F.coalesce(F.col(f"{p}worded"),
                        F.lit(None).cast("double") if legacy else F.col(f"{p}compact"),
                        F.col(f"{p}digits"), zero)
         )
     )
-    temps = ["s", "uw", "ow", "lw", "hw", "aw", "dg", "compact", "under", "over", "to",
-             "worded", "digits"]
+    temps = ["s", "rule", "uw", "ow", "lw", "hw", "aw", "dg", "cs", "compact", "under", "over",
+             "to", "worded", "digits"]
     return out.withColumn(target, F.coalesce(value, zero)).drop(*[f"{p}{t}" for t in temps])
 
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware leading/trailing white space (Spark's trim() removes only spaces).
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# Every character Python's str.strip() treats as white space (tabs, line breaks, NBSP,
+# the Unicode spaces); Spark's trim() without a set removes only the space character.
+WHITE_SPACE = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace())
 
 # A plain finite decimal: optional sign, digits, optional fraction.
 PLAIN_DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -20,8 +21,11 @@ _INF = float("inf")
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing white space of any kind (tabs, line breaks, NBSP)."""
-    return F.regexp_replace(col, _EDGE_WS, "")
+    """Remove leading and trailing white space of any kind (tabs, line breaks, NBSP).
+
+    A character-set trim, so no regular expression runs per value.
+    """
+    return F.trim(col, F.lit(WHITE_SPACE))
 
 
 def is_missing(col: Column) -> Column:

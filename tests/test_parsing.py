@@ -130,7 +130,7 @@ def test_facet_options_drop_placeholders_and_urls(spark):
 def test_trim_strings_removes_unicode_white_space(spark):
     from funnelspark.operators.cleaning import trim_strings
 
-    df = spark.createDataFrame([(1, "  x y  \t", "  ", None)],
+    df = spark.createDataFrame([(1, "\u00a0 x y \u2003\t\n", "  ", None)],
                                "row_id long, a string, b string, c string")
     got = trim_strings(df).collect()[0]
     assert (got.row_id, got.a, got.b, got.c) == (1, "x y", "", None)

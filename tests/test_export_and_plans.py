@@ -65,3 +65,16 @@ def test_merging_change_batches_equals_folding_the_whole_log(spark, sf001):
     merged = merge_settings(latest_settings(first), second)
     assert sorted(tuple(r) for r in merged.collect()) == sorted(
         tuple(r) for r in latest_settings(changes).collect())
+
+
+def test_no_python_and_no_global_windows_in_table_jobs(spark, sf0001):
+    import re
+
+    from funnelspark.oracle import REFERENCE_SQL
+
+    for name, (job, _) in sorted(REFERENCE_SQL.items()):
+        plan = _plan(job(spark, sf0001))
+        for marker in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsIn"):
+            assert marker not in plan, (name, marker)
+        for partition_spec in re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan):
+            assert partition_spec.strip(), (name, "window without partition key")

@@ -236,3 +236,17 @@ def missing_required_fields_job(spark: SparkSession, base_dir: str):
     files = read_table(spark, base_dir, "export_files")
     return missing_required_fields(files, parse_exports(files),
                                    read_table(spark, base_dir, "setting_changes"))
+
+
+def store_dataset_job(spark: SparkSession, base_dir: str):
+    """Run the ingest into a fresh store and return the stored datasets as read back.
+
+    The store folder holds the datasets (partitioned by workspace and kind, each pair
+    replaced by its newest accepted file), upload records, audit events, rejected files
+    and profiles.
+    """
+    store = _scratch(spark, "store")
+    run_upload_ingest(spark, read_table(spark, base_dir, "export_files"), store)
+    return spark.read.parquet(f"{store}/datasets").select(
+        F.col("workspace_id").cast("bigint").alias("workspace_id"), "file_type", "file_id",
+        "row_id", "col_pos", "column_name", "value")

@@ -61,10 +61,14 @@ def run_upload_ingest(spark: SparkSession, export_files: DataFrame, store_dir: s
     """Write the stored datasets, rejected files, upload records, audit events and profiles.
 
     Every output is a full, deterministic recomputation over ``export_files``, so a rerun
-    after a failure rewrites the same rows (nothing is appended twice).
+    after a failure rewrites the same rows (nothing is appended twice).  The parsed files
+    are checkpointed once to ``spark.checkpoint.dir`` and shared by all the writes.
     """
     store = store_dir.rstrip("/")
-    parsed = parse_exports(export_files)
+    checkpoint_dir(spark)
+    # Several outputs are written from the parsed files: materialise the parse once in
+    # the shared checkpoint folder so no write repeats the per-file decoding.
+    parsed = parse_exports(export_files).checkpoint()
     checks = file_checks(export_files, parsed)
     checks.filter(F.col("status") == "rejected").select(
         "file_id", "workspace_id", "file_type", "file_name", "reason"

@@ -48,57 +48,73 @@ CARD_TOP_VALUES = 3
 CARD_RECORDS = 3
 CARD_RECORD_FIELDS = 5
 
-def _dataset_section(rows: DataFrame, kind: str) -> DataFrame:
-    """workspace_id, kind, section text for the current datasets of one kind."""
-    cols = export_columns(rows)
-    cells = long_cells(rows, kind)
+def _sections(buyers: DataFrame, visitors: DataFrame) -> DataFrame:
+    """workspace_id, kind, section text of every given buyers and visitors dataset.
+
+    Both kinds are profiled in one pass: one cell table, one value aggregation.
+    """
+    kinds = {BUYERS: buyers, VISITORS: visitors}
+    names = {k: export_columns(df) for k, df in kinds.items()}
+    cells = long_cells(buyers, BUYERS).unionByName(long_cells(visitors, VISITORS))
     values = counts_of_cells(cells)
-    n_rows = dataset_rows(rows, kind)
+    n_rows = dataset_rows(buyers, BUYERS).unionByName(dataset_rows(visitors, VISITORS))
     traits = traits_from_values(values, n_rows)
     ds = ["file_type", "upload_id"]
-    numeric = top_k(profile_numeric(values, traits).join(
-        traits.select(*ds, "column_name", "position"), [*ds, "column_name"]), ds, ["position"],
-        CARD_NUMERIC, "__r")
-    num_text = numeric.groupBy(*ds).agg(F.array_join(F.transform(
-        F.sort_array(F.collect_list(F.struct("__r", F.format_string(
-            "%s: min %.2f, max %.2f, mean %.2f, median %.2f", "column_name", "min_value",
-            "max_value", "mean_value", "median_value").alias("t")))),
-        lambda e: e["t"]), "; ").alias("numeric_text"))
-    cats = profile_categorical(values, traits).join(
-        traits.select(*ds, "column_name", "position"), [*ds, "column_name"])
-    cats = top_k(cats, ds, ["position"], CARD_CATEGORIES, "__r")
-    cat_text = cats.groupBy(*ds).agg(F.array_join(F.transform(
-        F.sort_array(F.collect_list(F.struct("__r", F.concat(
-            F.col("column_name"), F.lit(" ("),
-            F.array_join(F.slice("top_values", 1, CARD_TOP_VALUES), ", "), F.lit(")")
-        ).alias("t")))), lambda e: e["t"]), "; ").alias("category_text"))
-    first = top_k(rows.select("upload_id", "row_id", *cols[:CARD_RECORD_FIELDS]),
-                  ["upload_id"], ["row_id"], CARD_RECORDS, "__r")
-    record = F.concat_ws(", ", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c), F.lit("")))
-                                 for c in cols[:CARD_RECORD_FIELDS]])
-    rec_text = first.groupBy("upload_id").agg(F.array_join(F.transform(
-        F.sort_array(F.collect_list(F.struct("__r", record.alias("t")))), lambda e: e["t"]),
-        " | ").alias("records_text"))
-    header = n_rows.select(
-        *ds, F.format_string("%s dataset: %d rows x %d columns. Columns: %s.",
-                             F.lit(kind.capitalize()), "rows", F.lit(len(cols)),
-                             F.lit(", ".join(cols[:CARD_COLUMNS]))).alias("head"))
-    workspace = rows.groupBy("upload_id").agg(F.min("workspace_id").alias("workspace_id"))
+    positions = traits.select(*ds, "column_name", "position")
+
+    def joined_text(df, order: str, text, sep: str, out: str) -> DataFrame:
+        return df.groupBy(*ds).agg(F.array_join(F.transform(
+            F.sort_array(F.collect_list(F.struct(order, text.alias("t")))), lambda e: e["t"]),
+            sep).alias(out))
+
+    numeric = top_k(profile_numeric(values, traits).join(positions, [*ds, "column_name"]), ds,
+                    ["position"], CARD_NUMERIC, "__r")
+    num_text = joined_text(numeric, "__r", F.format_string(
+        "%s: min %.2f, max %.2f, mean %.2f, median %.2f", "column_name", "min_value",
+        "max_value", "mean_value", "median_value"), "; ", "numeric_text")
+    cats = top_k(profile_categorical(values, traits).join(positions, [*ds, "column_name"]), ds,
+                 ["position"], CARD_CATEGORIES, "__r")
+    cat_text = joined_text(cats, "__r", F.concat(
+        F.col("column_name"), F.lit(" ("),
+        F.array_join(F.slice("top_values", 1, CARD_TOP_VALUES), ", "), F.lit(")")),
+        "; ", "category_text")
+    first_rows = top_k(cells.filter(F.col("position") == 1).select(*ds, "row_id"), ds,
+                       ["row_id"], CARD_RECORDS, "__r")
+    fields = cells.filter(F.col("position") <= CARD_RECORD_FIELDS).join(first_rows,
+                                                                         [*ds, "row_id"])
+    records = fields.groupBy(*ds, "row_id", "__r").agg(F.array_join(F.transform(
+        F.sort_array(F.collect_list(F.struct("position", F.concat(
+            F.col("column_name"), F.lit("="), F.coalesce("value", F.lit(""))).alias("t")))),
+        lambda e: e["t"]), ", ").alias("record"))
+    rec_text = joined_text(records, "__r", F.col("record"), " | ", "records_text")
+
+    def per_kind(values_by_kind: dict) -> Column:
+        return F.when(F.col("file_type") == BUYERS, F.lit(values_by_kind[BUYERS])).otherwise(
+            F.lit(values_by_kind[VISITORS]))
+
+    header = n_rows.select(*ds, F.format_string(
+        "%s dataset: %d rows x %d columns. Columns: %s.", F.initcap("file_type"), "rows",
+        per_kind({k: len(v) for k, v in names.items()}),
+        per_kind({k: ", ".join(v[:CARD_COLUMNS]) for k, v in names.items()})).alias("head"))
+    owners = buyers.select(F.lit(BUYERS).alias("file_type"), "upload_id", "workspace_id") \
+        .unionByName(visitors.select(F.lit(VISITORS).alias("file_type"), "upload_id",
+                                     "workspace_id")) \
+        .groupBy(*ds).agg(F.min("workspace_id").alias("workspace_id"))
     out = header.join(num_text, ds, "left").join(cat_text, ds, "left").join(
-        rec_text, "upload_id", "left").join(workspace, "upload_id")
+        rec_text, ds, "left").join(owners, ds)
     text = F.concat_ws(" ", "head",
                        F.concat(F.lit("Numeric: "), F.coalesce("numeric_text", F.lit("none")),
                                 F.lit(".")),
                        F.concat(F.lit("Categories: "), F.coalesce("category_text", F.lit("none")),
                                 F.lit(".")),
                        F.concat(F.lit("Sample: "), F.coalesce("records_text", F.lit("none"))))
-    return out.select("workspace_id", F.lit(kind).alias("kind"), text.alias("section"))
+    return out.select("workspace_id", F.col("file_type").alias("kind"), text.alias("section"))
+
 
 def dataset_card(upload_log: DataFrame, buyers: DataFrame, visitors: DataFrame) -> DataFrame:
     """workspace_id, buyers_upload_id, visitors_upload_id, card (at most 2,000 characters)."""
-    b = _dataset_section(current_rows(upload_log, buyers, BUYERS), BUYERS)
-    v = _dataset_section(current_rows(upload_log, visitors, VISITORS), VISITORS)
-    sections = b.unionByName(v)
+    sections = _sections(current_rows(upload_log, buyers, BUYERS),
+                         current_rows(upload_log, visitors, VISITORS))
     cards = sections.groupBy("workspace_id").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("kind", "section"))),
                                  lambda e: e["section"]), "\n").alias("card"))
@@ -111,6 +127,7 @@ def dataset_card(upload_log: DataFrame, buyers: DataFrame, visitors: DataFrame)
         "workspace_id", "buyers_upload_id", "visitors_upload_id",
         F.substring(F.coalesce("card", F.lit("")), 1, CARD_CHARS).alias("card"))
 
+
 # Standard fields of each dataset kind, in the order they are tried.
 STANDARD_FIELDS = {
     BUYERS: ["email", "name", "order_date", "revenue", "product", "quantity", "customer_id",

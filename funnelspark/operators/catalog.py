@@ -118,7 +118,9 @@ def merge_settings(current: DataFrame, changes: DataFrame) -> DataFrame:
 
     Keys untouched by the batch keep their row; touched keys take the batch's latest
     change when it is newer than the stored one (inserting, updating, or removing on a
-    delete).
+    delete).  Deleted keys leave no row behind, so a save older than an earlier-merged
+    delete of the same key, arriving in a later batch, is inserted; refold the whole log
+    with :func:`latest_settings` when batches can arrive that far out of order.
     """
     keys = ["entity", "workspace_id", "user_id", "file_type"]
     keyed = _keyed_changes(changes).filter("valid")

@@ -246,7 +246,7 @@ def sql_cleaned_amount_text(raw: str) -> str:
     return sql_strip(f"regexp_replace(lower({raw}), '[$,]', '', 'g')")
 
 
-def sql_amount(s: str) -> str:
+def sql_amount(s: str, legacy: bool = False) -> str:
     """DuckDB expression of the revenue grammar over already cleaned text ``s``."""
     under = sql_number_and_word(sql_words(f"replace({s}, 'under', '')"))
     over = sql_number_and_word(sql_words(f"replace(replace({s}, 'and over', ''), 'over', '')"))
@@ -260,7 +260,8 @@ def sql_amount(s: str) -> str:
       WHEN contains({s}, 'under') THEN COALESCE({under} / 2, 0.0)
       WHEN contains({s}, 'over') THEN COALESCE({over} * 1.5, 0.0)
       WHEN contains({s}, ' to ') THEN COALESCE(({lo} + {hi}) / 2, 0.0)
-      ELSE COALESCE({worded}, {sql_compact_pair_or_value(s)}, {digits}, 0.0) END)"""
+      ELSE COALESCE({worded}, {'NULL' if legacy else sql_compact_pair_or_value(s)}, {digits},
+                    0.0) END)"""
 
 
 def sql_compact_amount(raw: str) -> str:

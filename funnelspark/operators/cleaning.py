@@ -165,6 +165,8 @@ def trim_strings_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) used by the tests as an independent second implementation.
 PARSE_AMOUNTS_SQL = f"""SELECT row_id, revenue, {sql_amount('s')} AS amount
 FROM (SELECT row_id, revenue, {sql_cleaned_amount_text('revenue')} AS s FROM buyer_rows)"""
+PARSE_AMOUNTS_LEGACY_SQL = f"""SELECT row_id, revenue, {sql_amount('s', legacy=True)} AS amount
+FROM (SELECT row_id, revenue, {sql_cleaned_amount_text('revenue')} AS s FROM buyer_rows)"""
 PARSE_COMPACT_AMOUNTS_SQL = f"""SELECT row_id, revenue, {sql_compact_amount('revenue')} AS amount
 FROM buyer_rows"""
 COERCE_TIMESTAMPS_SQL = f"""SELECT 'buyers' AS file_type, row_id, order_date AS raw,

@@ -331,3 +331,9 @@ DATE_BOUNDS_SQL = f"""SELECT upload_id,
   COALESCE(CAST(min({_TS}) AS DATE), DATE '2026-05-31') AS start_date,
   COALESCE(CAST(max({_TS}) AS DATE), DATE '2026-06-30') AS end_date,
   min({_TS}) IS NOT NULL AS from_data FROM buyer_rows GROUP BY upload_id"""
+
+_VTS = sql_timestamp("visit_date")
+VISITOR_DATE_BOUNDS_SQL = f"""SELECT upload_id,
+  COALESCE(CAST(min({_VTS}) AS DATE), DATE '2026-05-31') AS start_date,
+  COALESCE(CAST(max({_VTS}) AS DATE), DATE '2026-06-30') AS end_date,
+  min({_VTS}) IS NOT NULL AS from_data FROM visitor_rows GROUP BY upload_id"""

@@ -471,3 +471,13 @@ PROFILE_DATES_SQL = f"""SELECT file_type, upload_id, column_name, min(ts) AS min
     FROM visitor_rows
   UNION ALL SELECT 'visitors', upload_id, 'loaded_at', loaded_at FROM visitor_rows)
 WHERE ts IS NOT NULL GROUP BY ALL"""
+
+_PLAIN_POSITIVE = ("(regexp_full_match(regexp_replace(revenue, '^\\s+|\\s+$', '', 'g'), "
+                   "'^[+-]?[0-9]+(\\.[0-9]+)?$') AND TRY_CAST(regexp_replace(revenue, "
+                   "'^\\s+|\\s+$', '', 'g') AS DOUBLE) > 0)")
+HAS_REVENUE_SQL = f"""SELECT 'buyers' AS file_type, upload_id,
+  count(*) FILTER (WHERE {_PLAIN_POSITIVE}) > 0.1 * count(*) AS has_revenue,
+  CASE WHEN count(*) FILTER (WHERE {_PLAIN_POSITIVE}) > 0.1 * count(*) THEN 'revenue' END
+    AS revenue_column
+FROM buyer_rows GROUP BY upload_id
+UNION ALL SELECT DISTINCT 'visitors', upload_id, false, CAST(NULL AS VARCHAR) FROM visitor_rows"""

@@ -19,6 +19,9 @@ from funnelspark.operators import (
 )
 
 REFERENCE_SQL = {
+    "parse_amounts_legacy": (cleaning.parse_amounts_legacy_job, cleaning.PARSE_AMOUNTS_LEGACY_SQL),
+    "visitor_date_bounds": (filters.visitor_date_bounds_job, filters.VISITOR_DATE_BOUNDS_SQL),
+    "has_revenue": (profile.has_revenue_job, profile.HAS_REVENUE_SQL),
     "profile_dates": (profile.profile_dates_job, profile.PROFILE_DATES_SQL),
     "visitor_page": (dashboard.visitor_page_job, dashboard.VISITOR_PAGE_SQL),
     "trim_strings": (cleaning.trim_strings_job, cleaning.TRIM_STRINGS_SQL),

@@ -30,7 +30,7 @@ ROUNDS = 4
 ROUND_SHARE = 0.1
 SURE = 0.95
 TEXT_FEATURES = 2048
-PAGE_FEATURES = 256
+PAGE_FEATURES = 1024
 METADATA = ("lang", "source", "n_chars")
 
 

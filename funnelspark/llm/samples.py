@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelspark.llm.storage import broadcast_if_small, stored
+
 
 def fold(key: str, folds: int) -> Column:
     """The fold of a document: the CRC-32 of its key as text, modulo the number of folds."""
@@ -29,4 +31,4 @@ def labelled_sample(
         .filter(F.col("place") <= per_label)
     )
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    return texts.join(chosen, "key").select("text", "label")
+    return texts.join(broadcast_if_small(stored(chosen, "sample-keys")), "key").select("text", "label")

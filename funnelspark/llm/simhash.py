@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from funnelspark.llm.columns import per_text
 from funnelspark.llm.components import connected_components
-from funnelspark.llm.storage import stored
+from funnelspark.llm.storage import broadcast_if_small, stored
 from funnelspark.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -221,18 +221,22 @@ def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     without a key can't be told apart from others, so they stay.
     """
     found = near_duplicates(docs, key=key, text=text)
-    kept = (
+    kept = stored(
         found.groupBy(F.col(key).alias("kept_key"))
         .agg(F.count("*").alias("n"), F.max(F.col(key) == F.col("component_id")).alias("first"))
-        .filter("kept_key IS NULL OR first")
+        .filter("kept_key IS NULL OR first"),
+        "kept-keys",
     )
+    repeated = F.col("kept_key").isNotNull() & (F.col("n") > 1)
+    same = F.col("own_key").eqNullSafe(F.col("kept_key"))
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
-    rows = docs.select(row, F.col(key).alias("own_key")).join(
-        kept, F.col("own_key").eqNullSafe(F.col("kept_key"))
+    rows = docs.select(row, F.col(key).alias("own_key"))
+    once = (
+        rows.join(broadcast_if_small(kept.filter(repeated)), same)
+        .groupBy("own_key")
+        .agg(F.first("doc").alias("doc"))
     )
-    repeated = (F.col("n") > 1) & F.col("own_key").isNotNull()
-    once = rows.filter(repeated).groupBy("own_key").agg(F.first("doc").alias("doc"))
-    return rows.filter(~repeated).select("doc.*").unionByName(once.select("doc.*"))
+    return rows.join(kept.filter(~repeated), same, "left_semi").unionByName(once).select("doc.*")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelspark.session import checkpoint_dir
+
 ColumnOrName = Column | str
 
 
@@ -50,7 +52,9 @@ def running_total(
 
     Rows are range-partitioned on (group, order); each partition sums its own rows and
     adds the totals of the earlier partitions of the same group.  No task ever holds
-    more than one range partition, however large a group is.
+    more than one range partition, however large a group is.  The partitions are written
+    to the checkpoint folder first: range bounds come from a sample, so a second
+    evaluation could draw them elsewhere than the totals assume.
     """
     order = _cols(order_cols)
     w = F.col(weight) if isinstance(weight, str) else weight
@@ -63,7 +67,8 @@ def running_total(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    summed = ranged.withColumn(local, F.sum(w).over(upto))
+    checkpoint_dir(df.sparkSession)
+    summed = ranged.withColumn(local, F.sum(w).over(upto)).checkpoint()
     sizes = summed.groupBy(*group_cols, pid).agg(F.sum(w).alias("__part"))
     before = Window.partitionBy(*group_cols).orderBy(pid).rowsBetween(
         Window.unboundedPreceding, -1

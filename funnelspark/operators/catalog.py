@@ -7,7 +7,7 @@ table operation that handles every workspace at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelspark.functions.ranking import top_k
@@ -76,17 +76,29 @@ MAPPING = "column_mapping"
 FILTERS = "user_filters"
 
 
+def _is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object.
+
+    The JSON functions ignore what follows a complete value.  Inside a list and inside an
+    object, further text is an error or a further entry.
+    """
+    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}"))))
+    whole = F.json_object_keys(text).isNotNull() & (listed == 1) & (named == 1)
+    return F.coalesce(whole, F.lit(False))
+
+
 def _keyed_changes(changes: DataFrame) -> DataFrame:
     """Changes with their setting key: user_id only for filters, file_type only for mappings,
     and a validity flag (a save must carry a complete JSON object)."""
     is_map = F.col("entity") == MAPPING
-    valid_json = F.json_object_keys(F.col("payload")).isNotNull()
+    valid_json = _is_json_object(F.col("payload"))
     return changes.select(
         "change_id", "entity", "workspace_id",
         F.when(~is_map, F.col("user_id")).alias("user_id"),
         F.when(is_map, F.col("file_type")).alias("file_type"),
         "op", "payload", F.col("changed_at").cast("timestamp").alias("changed_at"),
-        ((F.col("op") != "save") | F.coalesce(valid_json, F.lit(False))).alias("valid"),
+        ((F.col("op") != "save") | valid_json).alias("valid"),
     )
 
 

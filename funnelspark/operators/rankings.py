@@ -8,7 +8,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelspark.functions.amounts import with_amount
@@ -257,7 +257,9 @@ INSIGHTS = [
 
 def auto_insights(visitors: DataFrame) -> DataFrame:
     """All automatic insights as one long table: insight, label, count, rank."""
-    activity = number_all(activity_over_time(visitors), ["upload_id"], ["bucket"], "rank")
+    # A dataset has few buckets, however many rows it has.
+    by_time = Window.partitionBy("upload_id").orderBy("bucket")
+    activity = activity_over_time(visitors).withColumn("rank", F.row_number().over(by_time))
     parts = {
         "activity_over_time": activity.select(
             "upload_id", F.date_format("bucket", "yyyy-MM-dd HH:mm:ss").alias("label"),

@@ -8,10 +8,9 @@ shuffle join with skew splitting; the row side is never collapsed to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelspark.functions.ranking import number_all
 from funnelspark.functions.timestamps import (
     bucket_start,
     grain_for_span,
@@ -57,7 +56,9 @@ def conversions_over_time(buyers: DataFrame) -> DataFrame:
 
 def conversion_trend(conversions: DataFrame) -> DataFrame:
     """upload_id, n_buckets, slope, intercept of the least-squares line by bucket position."""
-    positioned = number_all(conversions, ["upload_id"], ["bucket"], "pos")
+    # A dataset has few buckets, however many rows it has.
+    order = Window.partitionBy("upload_id").orderBy("bucket")
+    positioned = conversions.withColumn("pos", F.row_number().over(order))
     x = (F.col("pos") - 1).cast("double")
     y = F.col("conversions").cast("double")
     fit = positioned.groupBy("upload_id").agg(

@@ -143,6 +143,7 @@ def missing_required_fields(export_files: DataFrame, parsed: DataFrame,
 def export_csv(buyers: DataFrame, out_dir: str) -> DataFrame:
     """Write one delimited-text folder per upload with a header, and read it back.
 
+    Every value is quoted, so that other readers keep leading and trailing spaces, too.
     Also appends one 'export' audit event per upload to ``out_dir``/export_events.
     Output: every row as text, empty fields as null, read back from the written files.
     """
@@ -150,7 +151,7 @@ def export_csv(buyers: DataFrame, out_dir: str) -> DataFrame:
     text = buyers.select(*[F.col(c).cast("string").alias(c) for c in buyers.columns])
     (text.withColumn("export_upload", F.col("upload_id"))
      .write.mode("overwrite").partitionBy("export_upload")
-     .option("header", True).option("escape", '"').option("quote", '"')
+     .option("header", True).option("escape", '"').option("quote", '"').option("quoteAll", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").option("lineSep", "\n")
      .csv(path))

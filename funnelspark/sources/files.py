@@ -14,7 +14,9 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -35,6 +37,10 @@ NULL_TOKENS = frozenset([
 ])
 GZIP_MAGIC = b"\x1f\x8b"
 ZIP_MAGIC = b"PK\x03\x04"
+# Damaged data, encrypted members, and compression methods that are not known.
+UNREADABLE_ARCHIVE = (
+    zipfile.BadZipFile, zlib.error, RuntimeError, NotImplementedError, OSError, EOFError, ValueError,
+)
 
 PARSED_SCHEMA = (
     "kind string, file_id bigint, format string, member string, status string, reason string, "
@@ -49,7 +55,7 @@ def _payload(name: str, content: bytes):
     if low.endswith((".gz", ".gzip")) or content[:2] == GZIP_MAGIC:
         try:
             return "gzip", None, gzip.decompress(content), None
-        except (OSError, EOFError, ValueError) as exc:
+        except (OSError, EOFError, ValueError, zlib.error) as exc:
             return "gzip", None, None, f"broken gzip stream: {type(exc).__name__}"
     if low.endswith(".zip") or content[:4] == ZIP_MAGIC:
         try:
@@ -58,7 +64,7 @@ def _payload(name: str, content: bytes):
                     if info.filename.lower().endswith(ZIP_MEMBER_SUFFIXES):
                         return "zip", info.filename, archive.read(info), None
             return "zip", None, None, "no .csv, .tsv or .txt member in archive"
-        except (zipfile.BadZipFile, OSError, EOFError, ValueError) as exc:
+        except UNREADABLE_ARCHIVE as exc:
             return "zip", None, None, f"unreadable archive: {type(exc).__name__}"
     return "plain", None, content, None
 
@@ -145,7 +151,7 @@ def _frame(records: list[dict]) -> pd.DataFrame:
 def _parse_batches(batches: Iterator[pd.DataFrame], cells: bool,
                    plain_only: bool) -> Iterator[pd.DataFrame]:
     """Records of every file in the batches, emitted in bounded chunks."""
-    csv.field_size_limit(1 << 30)
+    csv.field_size_limit(sys.maxsize)
     chunk: list[dict] = []
     for batch in batches:
         for file_id, name, content in zip(batch["file_id"], batch["file_name"],

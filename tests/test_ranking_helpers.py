@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from funnelspark.functions.ranking import (
@@ -15,6 +16,7 @@ from funnelspark.functions.ranking import (
     ranked_counts,
     top_k,
 )
+from funnelspark.operators.timeseries import conversion_trend
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +66,20 @@ def test_results_do_not_depend_on_partitioning(skewed):
     a = {(r.g, r.id, r.rank) for r in number_all(skewed.coalesce(1), ["g"], ["id"]).collect()}
     b = {(r.g, r.id, r.rank) for r in number_all(skewed.repartition(29), ["g"], ["id"]).collect()}
     assert a == b
+
+
+def test_numbering_of_many_rows_with_another_column_in_use(spark):
+    rows = spark.range(400_000).selectExpr(
+        "id % 3 as g", "hash(id) as label", "xxhash64(id) as at", "repeat('x', int(id % 50)) as more"
+    )
+    window = Window.partitionBy("g").orderBy("at")
+    both = number_all(rows, ["g"], ["at"], "rank").withColumn("want", F.row_number().over(window))
+    wrong = both.filter("rank <> want").select(F.count("label"), F.max("more")).first()
+    assert wrong[0] == 0 and both.count() == 400_000
+
+
+def test_trend_keeps_every_bucket(spark):
+    rows = spark.range(200_000).selectExpr(
+        "id % 2 as upload_id", "'hour' as grain", "timestamp_seconds(id) as bucket", "id % 7 as conversions"
+    )
+    assert {r.n_buckets for r in conversion_trend(rows).collect()} == {100_000}

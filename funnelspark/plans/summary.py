@@ -5,21 +5,14 @@ assistant: shape, column names, numeric statistics, top categories and sample re
 of the current buyers and visitors datasets, cut at 2,000 characters.  It is assembled
 from per-column profile rows (a few dozen per dataset), never from raw rows.
 
-``suggest_mapping`` proposes the standard field of every column of every dataset.  The
-name similarity (``difflib`` ratio, no Spark built-in exists) is computed by a pandas
-UDF over the distinct (column name, field) pairs only, a table whose size depends on
-the number of distinct column names, not on the number of rows.
+``suggest_mapping`` proposes the standard field of every column of every dataset: the one
+that the column's name and all of its values support best, or none.
 """
 
 from __future__ import annotations
 
-import difflib
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
 
 from funnelspark.functions.ranking import top_k
 from funnelspark.operators.datasets import current_rows, current_uploads
@@ -140,99 +133,86 @@ STANDARD_FIELDS = {
                "ip_address", "location", "duration", "event_type", "pixel_id", "uuid",
                "user_agent"],
 }
-# Name keywords that point to a field, tried in this order after the similarity rule.
-KEYWORD_FIELDS = [
-    ("email", ["email", "mail", "sha256", "hem"]),
-    ("phone", ["phone", "mobile", "cell", "number", "direct", "wireless", "landline"]),
-    ("name", ["name", "first", "last", "full"]),
-    ("address", ["address", "street", "addr"]),
-    ("city", ["city", "town"]),
-    ("state", ["state", "province"]),
-    ("zip_code", ["zip", "postal", "postcode"]),
-    ("revenue", ["revenue", "worth", "income", "amount", "price"]),
-    ("company_name", ["company", "business", "org"]),
-    ("job_title", ["job", "title", "role", "position"]),
-    ("age_range", ["age", "dob"]),
-    ("gender", ["gender", "sex"]),
-    ("net_worth", ["net", "worth"]),
-    ("income", ["income", "salary"]),
-]
-SIMILARITY_THRESHOLD = 0.82
-CONTENT_SAMPLE = 5
-
-@pandas_udf(DoubleType())
-def name_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
-    """``difflib.SequenceMatcher`` ratio of two cleaned names."""
-    return pd.Series([difflib.SequenceMatcher(None, x, y).ratio() for x, y in zip(a, b)])
-
-def _clean(col: Column) -> Column:
-    return F.regexp_replace(F.lower(col), "[^a-z0-9]", "")
-
-def _content_field(text: Column, kind: Column) -> Column:
-    """Field suggested by the first sampled values (email, phone, date, money, URL)."""
-    is_b = kind == BUYERS
+# What the values of a field look like, where it isn't plain text; None: anything.
+FIELD_VALUES = {
+    "time": ["order_date", "visit_date"],
+    "number": ["revenue", "quantity", "phone", "zip_code", "discount", "tax", "shipping_cost",
+               "net_worth", "income", "company_revenue", "duration"],
+    "email": ["email"],
+    "url": ["page_url", "referrer"],
+    "ip": ["ip_address"],
+    None: ["customer_id", "order_id", "session_id", "pixel_id", "uuid", "age_range"],
+}
+# A name counts for this much, values for the rest; below the minimum no field is suggested.
+NAME_WEIGHT = 0.65
+MIN_SUPPORT = 0.5
+
+
+def _value_look(value: Column) -> Column:
+    """What one value looks like: email, url, ip, time, number or text."""
     return (
-        F.when(F.contains(text, F.lit("@")), F.lit("email"))
-        .when(is_b & text.rlike(r"\+\d|\d{3}[-.\s]?\d{3}[-.\s]?\d{4}"), F.lit("phone"))
-        .when(text.rlike(r"\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}"),
-              F.when(is_b, F.lit("order_date")).otherwise(F.lit("visit_date")))
-        .when(is_b & text.rlike(r"\$|\d+k|\d+m"), F.lit("revenue"))
-        .when(F.contains(text, F.lit("http")) | F.contains(text, F.lit("www.")),
-              F.when(is_b, F.lit(None)).otherwise(F.lit("page_url")))
+        F.when(value.rlike(r"^\s*[^\s@]+@[^\s@]+\.[^\s@]+\s*$"), "email")
+        .when(value.rlike(r"^\s*(?:https?:|www\.|/)"), "url")
+        .when(value.rlike(r"^\s*\d{1,3}(?:\.\d{1,3}){3}\s*$"), "ip")
+        .when(value.rlike(r"^\s*\d{1,4}([-/.])\d{1,2}\1\d{1,4}"), "time")
+        .when(value.rlike(r"^[\s$+(-]*\d"), "number")
+        .otherwise("text")
     )
 
-def _keyword_field(name: Column, kind: Column) -> Column:
-    out = None
-    for field, words in KEYWORD_FIELDS:
-        hit = F.lit(False)
-        for w in words:
-            hit = hit | F.contains(name, F.lit(w))
-        allowed = F.array_contains(F.when(kind == BUYERS, F.array(*map(
-            F.lit, STANDARD_FIELDS[BUYERS]))).otherwise(F.array(*map(
-                F.lit, STANDARD_FIELDS[VISITORS]))), F.lit(field))
-        cond = hit & allowed
-        out = F.when(cond, F.lit(field)) if out is None else out.when(cond, F.lit(field))
-    return out
+
+def _letter_pairs(name: Column) -> Column:
+    """The distinct pairs of neighbouring letters and digits in a name, its ends marked."""
+    plain = F.concat(F.lit("^"), F.regexp_replace(F.lower(name), "[^a-z0-9]", ""), F.lit("$"))
+    at = F.sequence(F.lit(1), F.char_length(plain) - 1)
+    return F.array_distinct(F.transform(at, lambda i: F.substring(plain, i, F.lit(2))))
+
+
+def _standard_fields() -> Column:
+    """The fields of a row's file_type, with their order and what their values look like."""
+    look = {field: kind for kind, fields in FIELD_VALUES.items() for field in fields}
+    choices = {
+        kind: F.array(*(
+            F.struct(F.lit(-i).alias("order"), F.lit(f).alias("field"),
+                     F.lit(look.get(f, "text")).cast("string").alias("look"))
+            for i, f in enumerate(fields)))
+        for kind, fields in STANDARD_FIELDS.items()
+    }
+    return F.when(F.col("file_type") == BUYERS, choices[BUYERS]).otherwise(choices[VISITORS])
+
 
 def suggest_mapping(cells: DataFrame) -> DataFrame:
-    """file_type, upload_id, column_name, field, rule, ratio, pct_mapped for every column."""
+    """file_type, upload_id, column_name, field, name_support, value_support, pct_mapped.
+
+    name_support is the share of letter pairs that the column's and the field's names have in
+    common; value_support the share of the column's values that look as the field's should (half of
+    it where that is plain text).  The
+    field with the highest weighted sum is suggested, the earlier one if two are equal.
+    """
     ds = ["file_type", "upload_id"]
-    columns = cells.select(*ds, "column_name", "position").distinct()
-    names = columns.select("file_type", "column_name").distinct()
-    fields = F.when(F.col("file_type") == BUYERS, F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(f).alias("f"))
-        for i, f in enumerate(STANDARD_FIELDS[BUYERS])])).otherwise(F.array(*[
-            F.struct(F.lit(i).alias("i"), F.lit(f).alias("f"))
-            for i, f in enumerate(STANDARD_FIELDS[VISITORS])]))
-    pairs = names.select("file_type", "column_name", F.explode(fields).alias("x")).select(
-        "file_type", "column_name", "x.i", "x.f")
-    scored = pairs.withColumn("ratio", name_similarity(_clean(F.col("column_name")),
-                                                       _clean(F.col("f"))))
-    by_name = scored.groupBy("file_type", "column_name").agg(
-        F.min(F.when(F.col("ratio") > SIMILARITY_THRESHOLD, F.struct("i", "f", "ratio")))
-        .alias("first_close"),
-        F.max(F.struct("ratio", (-F.col("i")).alias("neg_i"), "f")).alias("best"),
+    looks = ("email", "url", "ip", "time", "number", "text")
+    look = F.when(F.trim("value") != "", _value_look(F.col("value")))
+    columns = cells.select(*ds, "column_name", look.alias("look")).groupBy(*ds, "column_name").agg(
+        F.count("look").alias("n"), *(F.count_if(F.col("look") == x).alias(x) for x in looks))
+    pairs = columns.select("*", F.explode(_standard_fields()).alias("f"))
+    own, other = _letter_pairs(F.col("column_name")), _letter_pairs(F.col("f.field"))
+    named = 2.0 * F.size(F.array_intersect(own, other)) / (F.size(own) + F.size(other))
+    fitting = F.when(F.col("f.look").isNull(), F.col("n"))
+    for x in looks:
+        # Plain text fits many fields, so it says less.
+        fitting = fitting.when(F.col("f.look") == x, F.col(x) * (0.5 if x == "text" else 1.0))
+    valued = F.when(F.col("n") > 0, fitting / F.col("n")).otherwise(0.0)
+    support = NAME_WEIGHT * F.col("name_support") + (1 - NAME_WEIGHT) * F.col("value_support")
+    best = (
+        pairs.withColumns({"name_support": named, "value_support": valued})
+        .groupBy(*ds, "column_name")
+        .agg(F.max(F.struct(support.alias("support"), F.col("f.order").alias("order"),
+                            F.col("f.field").alias("field"), "name_support", "value_support")).alias("b"))
     )
-    samples = top_k(cells.filter(F.col("value").isNotNull()), [*ds, "column_name"], ["row_id"],
-                    CONTENT_SAMPLE, "__r")
-    content = samples.groupBy(*ds, "column_name").agg(
-        F.lower(F.array_join(F.collect_list("value"), " ")).alias("sample_text"))
-    joined = columns.join(by_name, ["file_type", "column_name"]).join(
-        content, [*ds, "column_name"], "left")
-    clean = _clean(F.col("column_name"))
-    by_content = _content_field(F.coalesce(F.col("sample_text"), F.lit("")), F.col("file_type"))
-    by_content = F.when(F.col("sample_text").isNotNull(), by_content)
-    by_keyword = _keyword_field(clean, F.col("file_type"))
-    field = F.coalesce(F.col("first_close.f"), by_content, by_keyword, F.col("best.f"))
-    rule = (F.when(F.col("first_close").isNotNull(), F.lit("similar_name"))
-            .when(by_content.isNotNull(), F.lit("content"))
-            .when(by_keyword.isNotNull(), F.lit("keyword"))
-            .otherwise(F.lit("best_ratio")))
-    out = joined.select(*ds, "column_name", "position", field.alias("field"),
-                        rule.alias("rule"), F.col("best.ratio").alias("ratio"))
-    pct = out.groupBy(*ds).agg(
-        (100.0 * F.count_if(F.col("field").isNotNull()) / F.count(F.lit(1))).alias("pct_mapped"))
-    return out.join(pct, ds).select(*ds, "column_name", "field", "rule", "ratio", "pct_mapped")
+    field = F.when(F.col("b.support") >= MIN_SUPPORT, F.col("b.field"))
+    out = best.select(*ds, "column_name", field.alias("field"), "b.name_support", "b.value_support")
+    mapped = out.groupBy(*ds).agg((100.0 * F.count("field") / F.count(F.lit(1))).alias("pct_mapped"))
+    return out.join(mapped, ds)
+
 
 def dataset_card_job(spark: SparkSession, base_dir: str):
     return dataset_card(read_table(spark, base_dir, "upload_log"), buyer_rows(spark, base_dir),

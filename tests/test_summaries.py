@@ -26,22 +26,20 @@ def test_cards_are_per_workspace_and_cut(spark, sf0001):
             assert card.card.index("Buyers dataset:") < card.card.index("Visitors dataset:")
 
 
-def test_every_column_gets_a_standard_field(spark):
+def test_names_and_all_values_decide_together(spark):
     # Made-up export columns and values for the test.
-    rows = [(1, i, f"p{i}@x.test", "2025-01-0%d" % (i + 1), "$%d" % (10 * i), "555-123-000%d" % i,
-             "Acme", f"t{i}") for i in range(5)]
+    rows = [(1, i, f"p{i}@x.test", "2025-01-0%d" % (i % 9 + 1), "n/a" if i < 9 else "%d.50" % i, "Acme", f"t{i}", None)
+            for i in range(60)]
     df = spark.createDataFrame(rows, "upload_id long, row_id long, `E-Mail Address` string, "
-                               "`Purchased On` string, `Total Spent` string, `Cell` string, "
-                               "`Company` string, `zzz` string")
-    got = {r.column_name: (r.field, r.rule, r.pct_mapped)
+                               "`Date of Order` string, `Net Revenue` string, "
+                               "`Company` string, `zzz` string, `tax` string")
+    got = {r.column_name: (r.field, r.value_support, r.pct_mapped)
            for r in suggest_mapping(long_cells(df, "buyers")).collect()}
-    assert got["E-Mail Address"][0] == "email"
-    assert got["Purchased On"][:2] == ("order_date", "content")
-    assert got["Total Spent"][:2] == ("revenue", "content")
-    assert got["Cell"][:2] == ("phone", "content")
-    assert got["Company"][0] == "company_name"
-    assert all(field in STANDARD_FIELDS["buyers"] for field, _, _ in got.values())
-    assert {pct for _, _, pct in got.values()} == {100.0}
+    assert {name: field for name, (field, _, _) in got.items()} == {
+        "E-Mail Address": "email", "Date of Order": "order_date", "Net Revenue": "revenue",
+        "Company": "company_name", "zzz": None, "tax": "tax"}
+    assert got["Net Revenue"][1] == 51 / 60
+    assert {round(pct, 6) for _, _, pct in got.values()} == {round(500 / 6, 6)}
 
 
 def test_visitor_suggestions_use_visitor_fields(spark, sf0001):

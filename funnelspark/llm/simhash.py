@@ -236,7 +236,9 @@ def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         .groupBy("own_key")
         .agg(F.first("doc").alias("doc"))
     )
-    return rows.join(kept.filter(~repeated), same, "left_semi").unionByName(once).select("doc.*")
+    # The kept keys grow with the documents, so they are merged at every size, never broadcast.
+    single = kept.filter(~repeated).hint("merge")
+    return rows.join(single, same, "left_semi").unionByName(once).select("doc.*")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

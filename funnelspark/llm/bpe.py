@@ -197,10 +197,10 @@ class WordVocabulary:
 
     def _chunk_tokens(self, texts: list[str]) -> list[list[bytes]]:
         split = [chunks(text) for text in texts]
-        new = set().union(*split) - self._known.keys()
+        distinct = set().union(*split)
+        new = distinct - self._known.keys()
         if len(self._known) + len(new) > REMEMBERED_CHUNKS:
-            self._known = {}
-            new = set().union(*split)
+            self._known, new = {}, distinct
         self._learn(new)
         get = self._known.__getitem__
         return [list(map(get, found)) for found in split]

@@ -34,12 +34,13 @@ def fullest_window(waiting: dict[int, int], capacity: int) -> dict[int, int]:
 
     ``waiting`` maps lengths to how many pieces have them.  Bit s of ``sums`` says that some of
     the lengths tried so far add up to s; counts are tried in powers of two, so that any number
-    of equal pieces can be chosen.
+    of equal pieces can be chosen.  Lengths are tried in the order given, until some fill the
+    window: a mixed order reaches that much sooner than a sorted one.
     """
     full = (1 << (capacity + 1)) - 1
     sums = 1
     steps: list[tuple[int, int, int]] = []
-    for length in sorted(waiting, reverse=True):
+    for length in waiting:
         left, take = min(waiting[length], capacity // length), 1
         while left and not sums >> capacity:
             take = min(take, left)
@@ -65,6 +66,7 @@ class _Packer:
         self.capacity = capacity
         self.sequence = first_sequence
         self.waiting: dict[int, list[tuple]] = defaultdict(list)
+        self.counts: dict[int, int] = defaultdict(int)
         self.tokens = 0
         self.pieces: list[tuple] = []
 
@@ -75,6 +77,7 @@ class _Packer:
             self._place([piece])
         if whole < len(ids):
             self.waiting[len(ids) - whole].append((key, whole, ids[whole:].tobytes(), len(ids)))
+            self.counts[len(ids) - whole] += 1
             self.tokens += len(ids) - whole
 
     def _place(self, pieces: list[tuple]) -> None:
@@ -89,21 +92,23 @@ class _Packer:
     def fill(self) -> None:
         """Pack sequences that waiting pieces fill exactly, until there are no more."""
         while self.tokens >= self.capacity:
-            chosen = fullest_window({n: len(w) for n, w in self.waiting.items()}, self.capacity)
+            chosen = fullest_window(self.counts, self.capacity)
             if sum(n * k for n, k in chosen.items()) < self.capacity:
                 return
-            for _ in range(min(len(self.waiting[n]) // k for n, k in chosen.items())):
+            for _ in range(min(self.counts[n] // k for n, k in chosen.items())):
                 self._place([self.waiting[n].pop() for n, k in chosen.items() for _ in range(k)])
                 self.tokens -= self.capacity
             for n in chosen:
-                if not self.waiting[n]:
-                    del self.waiting[n]
+                self.counts[n] = len(self.waiting[n])
+                if not self.counts[n]:
+                    del self.waiting[n], self.counts[n]
 
     def finish(self) -> None:
         """Pack the last pieces: cut them at the capacity, then at shrinking powers of two."""
         self.fill()
         rest = [piece for n in sorted(self.waiting, reverse=True) for piece in self.waiting[n]]
         self.waiting.clear()
+        self.counts.clear()
         while self.tokens:
             room = min(self.capacity, 1 << (self.tokens.bit_length() - 1))
             self.tokens -= room

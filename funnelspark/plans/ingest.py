@@ -30,7 +30,14 @@ from funnelspark.sources.files import (
     parse_exports,
     rejected_files,
 )
-from funnelspark.sources.tables import BUYERS, VISITORS, buyer_rows, long_cells, read_table
+from funnelspark.sources.tables import (
+    BUYERS,
+    VISITORS,
+    buyer_rows,
+    long_cells,
+    read_if_written,
+    read_table,
+)
 
 REQUIRED_FIELDS = {BUYERS: ["email", "name", "order_date", "revenue"],
                    VISITORS: ["email", "visit_date"]}
@@ -197,11 +204,9 @@ def profile_snapshot(buyers: DataFrame, visitors: DataFrame) -> DataFrame:
 def write_profile_snapshot(spark: SparkSession, buyers: DataFrame, visitors: DataFrame,
                            path: str) -> None:
     """Append profiles of the datasets not yet in the table at ``path``."""
-    try:
-        done = spark.read.parquet(path).select("file_type", "upload_id").distinct()
-    except Exception:
-        done = None
-    if done is not None:
+    written = read_if_written(spark, path)
+    if written is not None:
+        done = written.select("file_type", "upload_id").distinct()
         buyers = buyers.join(done.filter(F.col("file_type") == BUYERS).select("upload_id"),
                              "upload_id", "left_anti")
         visitors = visitors.join(done.filter(F.col("file_type") == VISITORS)

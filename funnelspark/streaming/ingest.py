@@ -23,25 +23,19 @@ from pyspark.sql import functions as F
 from funnelspark.plans.ingest import current_files
 from funnelspark.session import checkpoint_dir
 from funnelspark.sources.files import clean_table, file_checks, parse_exports
+from funnelspark.sources.tables import read_if_written
 from funnelspark.streaming.visits import stream_table
 
 KEY = ["workspace_id", "file_type"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, store: str) -> None:
     """Ingest one micro-batch of landed files into the store (idempotent per batch id)."""
     parsed = parse_exports(files)
     checks = file_checks(files, parsed).cache()
     accepted = checks.filter(F.col("status") == "ok").select(
         *KEY, "file_id", "file_name", "landed_at", "rows")
-    earlier = _read_or_none(spark, f"{store}/registry")
+    earlier = read_if_written(spark, f"{store}/registry")
     if earlier is not None:
         earlier = earlier.filter(F.col("batch") < batch_id).drop("batch")
         seen = earlier.select(*KEY, "file_id", "landed_at").unionByName(

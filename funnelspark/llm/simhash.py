@@ -220,25 +220,27 @@ def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     A key names one document: of rows that repeat the key of a kept document, one stays.  Rows
     without a key can't be told apart from others, so they stay.
     """
-    found = near_duplicates(docs, key=key, text=text)
+    keyed = docs.filter(F.col(key).isNotNull())
     kept = stored(
-        found.groupBy(F.col(key).alias("kept_key"))
+        near_duplicates(docs, key=key, text=text)
+        .filter(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("kept_key"))
         .agg(F.count("*").alias("n"), F.max(F.col(key) == F.col("component_id")).alias("first"))
-        .filter("kept_key IS NULL OR first"),
+        .filter("first"),
         "kept-keys",
     )
-    repeated = F.col("kept_key").isNotNull() & (F.col("n") > 1)
-    same = F.col("own_key").eqNullSafe(F.col("kept_key"))
+    same = F.col("own_key") == F.col("kept_key")
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
-    rows = docs.select(row, F.col(key).alias("own_key"))
+    rows = keyed.select(row, F.col(key).alias("own_key"))
     once = (
-        rows.join(broadcast_if_small(kept.filter(repeated)), same)
+        rows.join(broadcast_if_small(kept.filter("n > 1")), same)
         .groupBy("own_key")
         .agg(F.first("doc").alias("doc"))
     )
     # The kept keys grow with the documents, so they are merged at every size, never broadcast.
-    single = kept.filter(~repeated).hint("merge")
-    return rows.join(single, same, "left_semi").unionByName(once).select("doc.*")
+    single = kept.filter("n = 1").hint("merge")
+    chosen = rows.join(single, same, "left_semi").unionByName(once).select("doc.*")
+    return chosen.union(docs.filter(F.col(key).isNull()))
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

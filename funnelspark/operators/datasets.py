@@ -10,9 +10,12 @@ by a semi join against that per-upload table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelspark.functions.ranking import number_all
 from funnelspark.functions.timestamps import sql_timestamp, with_timestamp
 from funnelspark.sources.tables import BUYERS, VISITORS, buyer_rows, read_table, visitor_rows
 
@@ -88,6 +91,38 @@ def visitors_vs_buyers_daily(upload_log: DataFrame, buyers: DataFrame,
         "workspace_id", "day", "visitors", "buyers")
 
 
+def upload_history(upload_log: DataFrame, buyers: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Every upload with its place in its workspace's history of that kind, its stored rows,
+    whether it is current, and the upload it replaced.
+
+    An upload with stored rows replaces the one before it that has stored rows.
+    """
+    kinds = {BUYERS: buyers, VISITORS: visitors}
+    stored, current = (
+        reduce(DataFrame.unionByName, parts) for parts in (
+            [rows.groupBy("upload_id").agg(F.count(F.lit(1)).alias("stored_rows"))
+             .withColumn("file_type", F.lit(kind)) for kind, rows in kinds.items()],
+            [current_uploads(upload_log, rows, kind).select("file_type", "upload_id").distinct()
+             .withColumn("is_current", F.lit(True)) for kind, rows in kinds.items()]))
+    log = upload_log.select(
+        "upload_id", "workspace_id", "file_type", "filename", "uploaded_at", "row_count",
+        # One text per history, in which a missing workspace or kind is a value like any other.
+        F.to_json(F.struct("workspace_id", "file_type")).alias("history"))
+    key = ["file_type", "upload_id"]
+    full = log.join(stored, key, "left").join(current, key, "left").fillna(
+        {"stored_rows": 0, "is_current": False})
+    order = [F.col("uploaded_at").asc_nulls_first(), "upload_id", "filename", "row_count"]
+    placed = number_all(full, ["history"], order, "position")
+    turns = number_all(placed.filter("stored_rows > 0"), ["history"], ["position"], "turn")
+    before = turns.select("history", (F.col("turn") + 1).alias("turn"),
+                          F.col("upload_id").alias("replaced_upload_id"),
+                          F.col("filename").alias("replaced_filename"))
+    replaced = turns.select("history", "position", "turn").join(before, ["history", "turn"])
+    return placed.join(replaced, ["history", "position"], "left").select(
+        "upload_id", "workspace_id", "file_type", "position", "filename", "uploaded_at",
+        "row_count", "stored_rows", "is_current", "replaced_upload_id", "replaced_filename")
+
+
 def dataset_status(workspaces: DataFrame, upload_log: DataFrame, buyers: DataFrame,
                    visitors: DataFrame) -> DataFrame:
     """Per live workspace: whether each kind is loaded and its current row count."""
@@ -123,6 +158,11 @@ def visitors_vs_buyers_daily_job(spark: SparkSession, base_dir: str):
                                     buyer_rows(spark, base_dir), visitor_rows(spark, base_dir))
 
 
+def upload_history_job(spark: SparkSession, base_dir: str):
+    return upload_history(read_table(spark, base_dir, "upload_log"), buyer_rows(spark, base_dir),
+                          visitor_rows(spark, base_dir))
+
+
 def dataset_status_job(spark: SparkSession, base_dir: str):
     return dataset_status(read_table(spark, base_dir, "workspaces"),
                           read_table(spark, base_dir, "upload_log"),
@@ -173,3 +213,19 @@ SELECT w.workspace_id, b.n IS NOT NULL AS buyers_loaded, CAST(COALESCE(b.n, 0) A
   AS visitors_rows
 FROM (SELECT DISTINCT workspace_id FROM workspaces WHERE deleted_at IS NULL) w
 LEFT JOIN b USING (workspace_id) LEFT JOIN v USING (workspace_id)"""
+
+UPLOAD_HISTORY_SQL = f"""WITH n AS (
+  SELECT 'buyers' AS file_type, upload_id, count(*) AS n FROM buyer_rows GROUP BY upload_id
+  UNION ALL SELECT 'visitors', upload_id, count(*) FROM visitor_rows GROUP BY upload_id),
+c AS (SELECT DISTINCT 'buyers' AS file_type, upload_id FROM ({_sql_current('buyer_rows')})
+  UNION ALL SELECT DISTINCT 'visitors', upload_id FROM ({_sql_current('visitor_rows')})),
+u AS (SELECT l.*, COALESCE(n.n, 0) AS stored_rows, c.upload_id IS NOT NULL AS is_current,
+    CAST(row_number() OVER (PARTITION BY l.workspace_id, l.file_type ORDER BY l.uploaded_at
+      NULLS FIRST, l.upload_id NULLS FIRST, l.filename NULLS FIRST, l.row_count NULLS FIRST)
+      AS INTEGER) AS position
+  FROM upload_log l LEFT JOIN n ON n.file_type = l.file_type AND n.upload_id = l.upload_id
+    LEFT JOIN c ON c.file_type = l.file_type AND c.upload_id = l.upload_id)
+SELECT upload_id, workspace_id, file_type, position, filename, uploaded_at, row_count, stored_rows,
+  is_current, CASE WHEN stored_rows > 0 THEN lag(upload_id) OVER h END AS replaced_upload_id,
+  CASE WHEN stored_rows > 0 THEN lag(filename) OVER h END AS replaced_filename
+FROM u WINDOW h AS (PARTITION BY workspace_id, file_type, stored_rows > 0 ORDER BY position)"""

@@ -271,22 +271,26 @@ def new_vs_returning(visitors: DataFrame) -> DataFrame:
     return visitor_core_kpis(visitors).select("upload_id", "new_visitors", "returning_visitors")
 
 
-def first_seen(buyers: DataFrame) -> DataFrame:
-    """row_id, upload_id, is_first: the first row of each buyer within each dataset.
+def first_rows(timed: DataFrame) -> DataFrame:
+    """upload_id, ts, row_id: the first row of each buyer within each dataset.
 
     The first row of a (dataset, identity) group is the earliest order time (unparsed
-    times last), then the smallest row_id; null emails form one group.  The winner is
-    found with a partial min-aggregation and matched back on the unique row_id, so a
-    hot identity never lands in a single task and the join key is evenly spread.
+    times last), then the smallest row_id; null emails form one group.
+    """
+    key = F.struct(F.col("ts").isNull().alias("no_ts"), F.col("ts"), F.col("row_id"))
+    return timed.groupBy("upload_id", "email").agg(F.min(key).alias("k")).select(
+        "upload_id", "k.ts", "k.row_id")
+
+
+def first_seen(buyers: DataFrame) -> DataFrame:
+    """row_id, upload_id, is_first: whether a row is its buyer's first within the dataset.
+
+    The first rows are found with a partial min-aggregation and matched back on the unique
+    row_id, so a hot identity never lands in a single task and the join key is evenly spread.
     """
     timed = with_timestamp(buyers.select("row_id", "upload_id", "email", "order_date"),
                            "order_date")
-    key = F.struct(F.col("ts").isNull().alias("no_ts"), F.col("ts"), F.col("row_id"))
-    winners = (
-        timed.groupBy("upload_id", "email")
-        .agg(F.min(key).alias("k"))
-        .select(F.col("k.row_id").alias("row_id"), F.lit(True).alias("is_first"))
-    )
+    winners = first_rows(timed).select("row_id", F.lit(True).alias("is_first"))
     return (
         timed.select("row_id", "upload_id")
         .join(winners, "row_id", "left")

@@ -18,7 +18,7 @@ from funnelspark.functions.timestamps import (
     with_timestamp,
 )
 from funnelspark.functions.timestamps import sql_timestamp
-from funnelspark.operators.kpis import FIRST_SEEN_SQL, first_seen
+from funnelspark.operators.kpis import FIRST_SEEN_SQL, first_rows
 from funnelspark.sources.tables import buyer_rows, visitor_rows
 
 # (hour_max, day_max): grain thresholds in whole days of span.
@@ -70,18 +70,25 @@ def conversion_trend(conversions: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_over_time(buyers: DataFrame) -> DataFrame:
-    """Per bucket: rows of first-time buyers, all rows, and rows of returning buyers."""
-    flags = first_seen(buyers)
-    timed = with_timestamp(buyers.select("row_id", "upload_id", "order_date"), "order_date")
-    rows = timed.join(flags.select("row_id", "is_first"), "row_id")
-    bucketed = with_buckets(rows, CONVERSION_GRAINS[0], None)
-    counts = bucketed.groupBy("upload_id", "grain", "bucket").agg(
-        F.count_if("is_first").alias("new_customers"),
-        F.count(F.lit(1)).alias("total_customers"),
-    )
-    return counts.withColumn(
-        "returning_customers", F.col("total_customers") - F.col("new_customers")
+    """Per bucket: rows of first-time buyers, all rows, and rows of returning buyers.
+
+    All rows and first rows are counted per bucket on their own, so only bucket counts are joined.
+    """
+    timed = with_timestamp(buyers.select("row_id", "upload_id", "email", "order_date"),
+                           "order_date")
+    totals = bucket_counts(timed, CONVERSION_GRAINS[0], None, "total_customers")
+    grains = totals.select("upload_id", "grain").distinct()
+    firsts = (
+        first_rows(timed)
+        .filter(F.col("ts").isNotNull())
+        .join(grains, "upload_id")
+        .groupBy("upload_id", bucket_start(F.col("ts"), F.col("grain")).alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("new_customers"))
     )
+    new = F.coalesce("new_customers", F.lit(0).cast("long"))
+    return totals.join(firsts, ["upload_id", "bucket"], "left").select(
+        "upload_id", "grain", "bucket", new.alias("new_customers"), "total_customers",
+        (F.col("total_customers") - new).alias("returning_customers"))
 
 
 def activity_over_time(visitors: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from funnelspark.operators import (
     catalog,
     cleaning,
     datasets,
+    duplicates,
     filters,
     kpis,
     preview,
@@ -19,6 +20,9 @@ from funnelspark.operators import (
 )
 
 REFERENCE_SQL = {
+    "visitor_kpi_panel": (dashboard.visitor_kpi_panel_job, dashboard.VISITOR_KPI_PANEL_SQL),
+    "upload_history": (datasets.upload_history_job, datasets.UPLOAD_HISTORY_SQL),
+    "remove_duplicates": (duplicates.remove_duplicates_job, duplicates.REMOVE_DUPLICATES_SQL),
     "parse_amounts_legacy": (cleaning.parse_amounts_legacy_job, cleaning.PARSE_AMOUNTS_LEGACY_SQL),
     "visitor_date_bounds": (filters.visitor_date_bounds_job, filters.VISITOR_DATE_BOUNDS_SQL),
     "has_revenue": (profile.has_revenue_job, profile.HAS_REVENUE_SQL),

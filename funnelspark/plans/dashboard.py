@@ -15,14 +15,19 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelspark.functions.amounts import sql_strip
 from funnelspark.functions.ranking import most_frequent
 from funnelspark.functions.text import strip_ws
+from funnelspark.functions.timestamps import sql_timestamp, with_timestamp
 from funnelspark.operators.catalog import FILTERS, latest_settings
 from funnelspark.operators.datasets import _sql_current, current_rows, current_uploads
 from funnelspark.operators.filters import (
     DEMOGRAPHIC_COLUMNS,
     EXAMPLE_SEGMENT,
     FilterSet,
+    date_range_predicate,
+    exact_predicate,
+    folded_predicate,
     segment_predicate,
 )
 from funnelspark.operators.kpis import (
@@ -74,6 +79,26 @@ def kpi_panel(buyers: DataFrame, fs: FilterSet = EXAMPLE_SEGMENT,
     return out.select(*cols)
 
 
+def visitor_kpi_panel(visitors: DataFrame, fs: FilterSet = EXAMPLE_SEGMENT) -> DataFrame:
+    """Per visitors dataset: all rows, matched rows, and the visitor KPIs of the matched rows.
+
+    Filters on columns that visitor exports don't have are left out.
+    """
+    ts = with_timestamp(visitors, "visit_date")
+    match = date_range_predicate(F.col("ts"), fs.start_date, fs.end_date)
+    match = match & exact_predicate(F.col("source"), fs.channels)
+    match = match & exact_predicate(F.col("utm_campaign"), fs.campaigns)
+    for key in ("gender", "age", "income", "state"):
+        match = match & folded_predicate(F.col(DEMOGRAPHIC_COLUMNS[key]), getattr(fs, key))
+    flagged = ts.withColumn("matched", match)
+    coverage = flagged.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("total_rows"), F.count_if("matched").alias("matched_rows"))
+    kpis = visitor_kpis(flagged.filter("matched")).drop("total_rows")
+    tops = ["top_state", "top_income", "top_age"]
+    return coverage.join(kpis, "upload_id", "left").fillna("N/A", tops).fillna(
+        0, ["unique_visitors", "unique_pct", "male_pct", "female_pct", "repeat_rate"])
+
+
 def dashboard_charts(buyers: DataFrame, fs: FilterSet = EXAMPLE_SEGMENT) -> DataFrame:
     """upload_id, chart, label, value: coverage, conversions over time and top channels."""
     prepared = prepare_buyers(buyers).withColumn("matched", segment_predicate(fs, F.col("ts")))
@@ -190,6 +215,10 @@ def kpi_panel_job(spark: SparkSession, base_dir: str):
     return kpi_panel(buyer_rows(spark, base_dir))
 
 
+def visitor_kpi_panel_job(spark: SparkSession, base_dir: str):
+    return visitor_kpi_panel(visitor_rows(spark, base_dir))
+
+
 def dashboard_charts_job(spark: SparkSession, base_dir: str):
     return dashboard_charts(buyer_rows(spark, base_dir))
 
@@ -213,3 +242,17 @@ n AS ({NEW_VS_RETURNING_SQL.replace('visitor_rows', 'v')})
 SELECT cur.workspace_id, cur.upload_id, total_rows, unique_visitors, unique_pct, male_pct,
   female_pct, repeat_rate, top_state, top_income, top_age, new_visitors, returning_visitors
 FROM cur JOIN k USING (upload_id) JOIN n USING (upload_id)"""
+
+VISITOR_KPI_PANEL_SQL = f"""WITH v AS (SELECT * FROM visitor_rows
+  WHERE {sql_timestamp('visit_date')} >= TIMESTAMP '2025-06-01'
+    AND {sql_timestamp('visit_date')} < TIMESTAMP '2026-01-01' AND source IN ('social', 'email')
+    AND upper({sql_strip('gender')}) IN ('F', 'FEMALE')
+    AND upper({sql_strip('personal_state')}) IN ('CA', 'NY')),
+k AS ({VISITOR_KPIS_SQL.replace('visitor_rows', 'v')})
+SELECT t.upload_id, t.n AS total_rows, COALESCE(k.total_rows, 0) AS matched_rows,
+  COALESCE(unique_visitors, 0) AS unique_visitors, COALESCE(unique_pct, 0) AS unique_pct,
+  COALESCE(male_pct, 0) AS male_pct, COALESCE(female_pct, 0) AS female_pct,
+  COALESCE(repeat_rate, 0) AS repeat_rate, COALESCE(top_state, 'N/A') AS top_state,
+  COALESCE(top_income, 'N/A') AS top_income, COALESCE(top_age, 'N/A') AS top_age
+FROM (SELECT upload_id, count(*) AS n FROM visitor_rows GROUP BY upload_id) t
+  LEFT JOIN k USING (upload_id)"""

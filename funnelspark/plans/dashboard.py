@@ -170,26 +170,26 @@ def active_filter_count() -> Column:
 def saved_segment_kpis(changes: DataFrame, upload_log: DataFrame, buyers: DataFrame,
                        as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Coverage and revenue KPIs of every user's saved segment on the current buyers data."""
-    sets = parsed_filter_sets(changes)
     cur = current_uploads(upload_log, buyers, BUYERS).select("workspace_id", "upload_id")
-    targets = sets.join(cur, "workspace_id")
+    targets = parsed_filter_sets(changes).join(cur, "workspace_id")
+    dataset = ["workspace_id", "upload_id"]
     rows = prepare_buyers(current_rows(upload_log, buyers, BUYERS))
-    joined = rows.join(targets, ["workspace_id", "upload_id"]).withColumn(
-        "matched", saved_segment_predicate())
-    keys = ["user_id", "workspace_id", "upload_id"]
-    coverage = joined.groupBy(*keys).agg(
-        F.count_if("matched").alias("matched_rows"), F.count(F.lit(1)).alias("total_rows"),
-        F.first(active_filter_count()).alias("active_filters"))
-    k = revenue_kpis(joined.filter("matched"), keys, as_of, prepared=True)
-    out = coverage.join(k.select(*keys, "total_revenue", "average_order_value", "repeat_rate",
-                                 "ltv_90d", "acquisition_cost"), keys, "left")
-    return out.select(
-        *keys, "matched_rows", "total_rows",
-        (100.0 * F.col("matched_rows") / F.col("total_rows")).alias("match_pct"),
-        "active_filters",
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in
-          ["total_revenue", "average_order_value", "repeat_rate", "ltv_90d", "acquisition_cost"]],
-    )
+    totals = rows.groupBy(*dataset).agg(F.count(F.lit(1)).alias("total_rows"))
+    # The filter becomes part of the join condition, so only matching pairs leave the join.
+    matched = rows.join(targets, dataset).filter(saved_segment_predicate())
+    kpis = ["total_revenue", "average_order_value", "repeat_rate", "ltv_90d", "acquisition_cost"]
+    k = revenue_kpis(matched, ["user_id", *dataset], as_of, prepared=True).select(
+        F.col("user_id").alias("k_user"), *dataset, F.col("total_rows").alias("matched"), *kpis)
+    segments = targets.join(totals, dataset).select(
+        "user_id", *dataset, "total_rows", active_filter_count().alias("active_filters"))
+    same = F.col("s.user_id").eqNullSafe(F.col("k.k_user"))
+    for name in dataset:
+        same = same & (F.col(f"s.{name}") == F.col(f"k.{name}"))
+    matched_rows = F.coalesce("k.matched", F.lit(0).cast("long"))
+    return segments.alias("s").join(k.alias("k"), same, "left").select(
+        "s.user_id", "s.workspace_id", "s.upload_id", matched_rows.alias("matched_rows"),
+        "total_rows", (100.0 * matched_rows / F.col("total_rows")).alias("match_pct"),
+        "active_filters", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in kpis])
 
 
 def visitor_page(upload_log: DataFrame, visitors: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Personal data in texts: known forms, and identifiers found by the contexts they stand in.
 
 E-mail and IP addresses, card and phone numbers are found by their form.  These seeds induce
-lexical patterns: the word before an entity together with the entity's shape.  Patterns and the
+lexical patterns: the words before and after an entity, whatever its form.  Patterns and the
 tokens that fill them form a graph over the whole corpus; a pattern is as reliable as its tokens
 are on average, and a token as its best pattern.  After a few rounds, tokens in reliable patterns
 count as identifiers too.  All steps are DataFrame operations.
@@ -22,11 +22,11 @@ from funnelspark.sources.tables import read_table
 ROUNDS = 3
 MIN_SEEDS = 3
 MIN_CONFIDENCE = 0.7
-# Digits that make a token a possible identifier, and how far before it its context may begin.
+# Digits that make a token a possible identifier, and how far its context reaches on either side.
 MIN_DIGITS = 6
 CONTEXT_CHARS = 40
 
-_MENTIONS = "array<struct<start:long,end:long,kind:int,text:string,pattern:string>>"
+_MENTIONS = "array<struct<start:long,end:long,kind:int,text:string,before:string,after:string>>"
 _SPANS = "array<struct<start:long,kind:int,end:long>>"
 
 
@@ -68,47 +68,100 @@ KINDS = (
 )
 IDENTIFIER = len(KINDS)
 NAMES = (*(kind.name for kind in KINDS), "identifier")
-# What may be an identifier: letters, digits and inner punctuation, with enough digits.
-_TOKEN = r"(?<![\p{L}0-9_-])(?=(?:[\p{L}_-]*+[0-9]){%d})[\p{L}0-9_-]++" % MIN_DIGITS
+# What may be an identifier, by form; its context decides.
+_TOKEN = "|".join((
+    # Addresses that are no plain e-mail address, such as name@host or with accented letters.
+    r"(?<![\p{L}0-9._%+@-])[\p{L}0-9._%+-]++@[\p{L}0-9]++(?:[.-][\p{L}0-9]++)*+",
+    # Network and hardware addresses written with colons, but no times of day.
+    r"(?<![\p{L}0-9_:])(?![0-9]{1,2}:[0-9]{2}:[0-9]{2}(?![0-9:]))"
+    r"[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}+(?![\p{L}0-9_:])",
+    # Groups of digits, as in phone and card numbers.
+    r"(?<![\p{L}0-9_])(?=(?:[\x20()./-]{0,3}[0-9]){%d})\(?+[0-9]{1,5}+(?:[\x20()./-]{1,3}+[0-9]{1,5}+){0,6}"
+    r"[\x20()./-]{1,3}+[0-9]{1,8}+(?![\p{L}0-9_])" % MIN_DIGITS,
+    # Account-like: letters, digits and inner punctuation, with enough digits.
+    r"(?<![\p{L}0-9_-])(?=(?:[\p{L}_-]*+[0-9]){%d})[\p{L}0-9_-]++" % MIN_DIGITS,
+))
+
+
+def _may_identify(match: Column) -> Column:
+    return match.rlike("[@:]") | (F.char_length(F.regexp_replace(match, "[^0-9]", "")) >= MIN_DIGITS)
+
+
+def _patterns(before: Column, match: Column, after: Column) -> Column:
+    """The lexical patterns of an entity, with ``_`` in its place.
+
+    Two words before it, two after it, one on each side, a label such as ``phone:``, and the word
+    before it together with its own shape.
+    """
 
+    def words(text: Column) -> Column:
+        plain = F.regexp_replace(F.lower(text), "[0-9]++", "0")
+        return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}0-9]++"), F.lit(0))
 
-def _pattern(before: Column, match: Column) -> Column:
-    """The lexical pattern of an entity: the word before it and its own shape."""
-    word = F.regexp_extract(F.right(before, F.lit(CONTEXT_CHARS)), r"([^\s]++)\s*+$", 1)
+    none = F.array(F.lit(""), F.lit(""))
+    left = F.slice(F.concat(none, words(before)), -2, 2)
+    right = F.slice(F.concat(words(after), none), 1, 2)
+    last, following = left[1], right[0]
+    label = F.regexp_extract(F.lower(before), r"([\p{L}\p{M}]++)[\s.]*+[:=#]\s*+$", 1)
     shape = F.regexp_replace(F.regexp_replace(match, r"\p{L}++", "a"), "[0-9]", "0")
-    return F.concat_ws(" ", F.lower(word), shape)
+    return F.array_compact(
+        F.array(
+            F.when(last != "", F.concat(F.array_join(left, " "), F.lit(" _"))),
+            F.when(following != "", F.concat(F.lit("_ "), F.array_join(right, " "))),
+            F.when((last != "") & (following != ""), F.concat(last, F.lit(" _ "), following)),
+            F.when(label != "", F.concat(label, F.lit(": _"))),
+            F.concat_ws(" ", last, shape),
+        )
+    )
 
 
 def _mentions(text: Column, kind: int, pattern: str, valid: Callable[[Column], Column]) -> Column:
-    """Every valid match of a pattern, with its place in code points.
+    """Every valid match of a pattern, with its place in code points and the text around it.
 
     The pieces between the matches give the places: each match starts where the pieces and
     matches before it end.
     """
-    pairs = F.arrays_zip(
-        F.split(text, pattern, -1).alias("piece"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-    )
     none = F.array().cast(_MENTIONS)
-    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("found"))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("before"), none.alias("found"))
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.char_length(pair["piece"])
         end = begin + F.coalesce(F.char_length(pair["match"]), F.lit(0))
+        before = F.right(F.concat(state["before"], pair["piece"]), F.lit(CONTEXT_CHARS))
+        after = F.concat_ws("", *(F.left(pair[c], F.lit(CONTEXT_CHARS)) for c in ("piece2", "match2", "piece3")))
         mention = F.struct(
             begin.alias("start"),
             end.alias("end"),
             F.lit(kind).alias("kind"),
             pair["match"].alias("text"),
-            _pattern(pair["piece"], pair["match"]).alias("pattern"),
+            before.alias("before"),
+            F.left(after, F.lit(CONTEXT_CHARS)).alias("after"),
         )
         found = F.when(
             pair["match"].isNotNull() & valid(pair["match"]), F.concat(state["found"], F.array(mention))
         ).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+        passed = F.right(F.concat(before, F.coalesce(pair["match"], F.lit(""))), F.lit(CONTEXT_CHARS))
+        return F.struct(end.alias("at"), passed.alias("before"), found.alias("found"))
+
+    def walk(cut: Column) -> Column:
+        def later(part: str, n: int) -> Column:
+            return F.slice(cut[part], n + 1, F.size(cut[part]))
+
+        pairs = F.arrays_zip(
+            cut["pieces"].alias("piece"),
+            cut["matches"].alias("match"),
+            later("pieces", 1).alias("piece2"),
+            later("matches", 1).alias("match2"),
+            later("pieces", 2).alias("piece3"),
+        )
+        return F.aggregate(pairs, start, step, lambda s: s["found"])
 
-    found = F.aggregate(pairs, start, step, lambda s: s["found"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    # As the one element of an array, the text is cut only once for all uses of its pieces.
+    cut = F.struct(
+        F.split(text, pattern, -1).alias("pieces"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"),
+    )
+    return F.when(text.rlike(pattern), F.transform(F.array(cut), walk)[0]).otherwise(none)
 
 
 def _spans(mentions: Column) -> Column:
@@ -161,7 +214,7 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
     known = F.concat(*(_mentions(whole, i, k.pattern, k.valid) for i, k in enumerate(KINDS)))
-    tokens = _mentions(whole, IDENTIFIER, _TOKEN, lambda m: F.lit(True))
+    tokens = _mentions(whole, IDENTIFIER, _TOKEN, _may_identify)
     found = docs.select(row, known.alias("known"), tokens.alias("tokens")).select(
         "doc",
         F.monotonically_increasing_id().alias("row"),
@@ -172,13 +225,17 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         ).alias("tokens"),
     )
     found = stored(found, "mentions")
-    mentions = found.select("row", F.explode(F.concat("known", "tokens")).alias("m")).select("row", "m.*")
+    mentions = (
+        found.select("row", F.explode(F.concat("known", "tokens")).alias("m"))
+        .select("row", "m.*")
+        .withColumn("pattern", F.explode(_patterns(F.col("before"), F.col("text"), F.col("after"))))
+    )
     patterns = stored(reliable_patterns(mentions), "patterns")
     discovered = stored(
         mentions.filter(F.col("kind") == IDENTIFIER)
         .join(broadcast_if_small(patterns), "pattern", "left_semi")
         .groupBy("row")
-        .agg(F.collect_list(F.struct("start", "kind", "end")).alias("more")),
+        .agg(F.collect_set(F.struct("start", "kind", "end")).alias("more")),
         "discovered",
     )
     known_spans = _spans(F.col("known"))

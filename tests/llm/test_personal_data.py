@@ -73,6 +73,29 @@ def test_contexts_discover_identifiers_and_redaction_removes_them(spark):
         assert clean[i].n_chars in (None, len(clean[i].text))
 
 
+def test_each_known_form_discovers_other_forms_in_its_context(spark):
+    # All entities and sentences are made up for the test.
+    cases = [
+        ("please write to {} for help", [f"p{i}@x.test" for i in range(5)], "jos\u00e9@mailhost"),
+        ("logged in from {} last night", [f"10.0.0.{i}" for i in range(5)], "2001:db8::7"),
+        ("charged the card {} twice", ["4111111111111111", "5500005555555559", "4012888888881881",
+                                       "4539578763621486", "4716461583322103"], "4111 1111 1111 1112"),
+        ("call me on {} after six", [f"+1 (203) 555-010{i}" for i in range(5)], "(203) 555-0199"),
+        ("{i} account: {} {i}", [f"q{i}@x.test" for i in range(5)], "DE-4471-220913"),
+    ]
+    rows, expected = [], []
+    for context, seeds, unseen in cases:
+        for i, entity in enumerate([*seeds, unseen]):
+            filler = "abcdefgh"[i] * 3
+            rows.append(context.format(entity, i=filler))
+            if entity == unseen:
+                expected.append((len(rows) - 1, context.format("<identifier>", i=filler)))
+    rows += ["the archive holds 1234567 pages", "built 12:30:45 as version 20.3.1987"]
+    clean = {r.doc_id: r.text for r in personal_data.redact(documents(spark, rows)).collect()}
+    assert [(i, clean[i]) for i, _ in expected] == expected
+    assert [clean[len(rows) - 2], clean[len(rows) - 1]] == rows[-2:]
+
+
 def test_redaction_keeps_columns_and_other_text(spark):
     rows = texts()[:25]
     docs = documents(spark, rows).withColumn("spans", F.lit("clash"))

@@ -3,8 +3,8 @@
 E-mail and IP addresses, card and phone numbers are found by their form.  These seeds induce
 lexical patterns: the words before and after an entity, whatever its form.  Patterns and the
 tokens that fill them form a graph over the whole corpus; a pattern is as reliable as its tokens
-are on average, and a token as its best pattern.  After a few rounds, tokens in reliable patterns
-count as identifiers too.  All steps are DataFrame operations.
+are on average, and a token as its best pattern.  Tokens that score well support further patterns in
+the next round.  After a few rounds, they count as identifiers wherever they stand.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from funnelspark.llm.storage import broadcast_if_small, stored
 from funnelspark.sources.tables import read_table
 
-# Rounds of scoring, and what a pattern needs before it may discover identifiers.
+# Rounds of scoring, and what a pattern needs before it may discover identifiers: so many tokens
+# that are seeds or have the least confidence themselves.
 ROUNDS = 3
 MIN_SEEDS = 3
 MIN_CONFIDENCE = 0.7
@@ -170,37 +171,35 @@ def _spans(mentions: Column) -> Column:
     )
 
 
-def reliable_patterns(mentions: DataFrame) -> DataFrame:
-    """The patterns that may discover identifiers, from rows of pattern, text and kind."""
+def identifiers(mentions: DataFrame) -> DataFrame:
+    """The texts that count as identifiers by their contexts, from rows of pattern, text and kind."""
     edges = stored(
         mentions.groupBy("pattern", "text").agg(F.max(F.col("kind") < IDENTIFIER).alias("seed")),
         "pattern-graph",
     )
-    seed = F.col("seed").cast("double")
-    scored = edges.withColumn("score", seed)
-    for _ in range(ROUNDS):
+
+    def best_patterns(scored: DataFrame) -> DataFrame:
+        """The confidence of each token that is no seed: that of its best pattern."""
         patterns = (
             scored.groupBy("pattern")
-            .agg(F.avg("score").alias("confidence"), F.sum(seed).alias("seeds"))
-            .filter(F.col("seeds") >= MIN_SEEDS)
+            .agg(F.avg("score").alias("confidence"), F.count_if(F.col("score") >= MIN_CONFIDENCE).alias("support"))
+            .filter(F.col("support") >= MIN_SEEDS)
         )
-        # Seeds keep their full score; other tokens take that of their best pattern.
-        tokens = (
+        return (
             edges.filter("NOT seed")
             .join(patterns, "pattern")
             .groupBy("text")
             .agg(F.max("confidence").alias("best"))
         )
-        scored = edges.join(tokens, "text", "left").select(
+
+    scored = edges.withColumn("score", F.col("seed").cast("double"))
+    for _ in range(ROUNDS):
+        # Seeds keep their full score.
+        scored = edges.join(best_patterns(scored), "text", "left").select(
             "pattern", "text", "seed", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score")
         )
         scored = stored(scored, "scored-graph")
-    return (
-        scored.groupBy("pattern")
-        .agg(F.avg("score").alias("confidence"), F.sum(seed).alias("seeds"))
-        .filter((F.col("seeds") >= MIN_SEEDS) & (F.col("confidence") >= MIN_CONFIDENCE))
-        .select("pattern")
-    )
+    return best_patterns(scored).filter(F.col("best") >= MIN_CONFIDENCE).select("text")
 
 
 def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -225,17 +224,16 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         ).alias("tokens"),
     )
     found = stored(found, "mentions")
-    mentions = (
-        found.select("row", F.explode(F.concat("known", "tokens")).alias("m"))
-        .select("row", "m.*")
-        .withColumn("pattern", F.explode(_patterns(F.col("before"), F.col("text"), F.col("after"))))
+    mentions = found.select("row", F.explode(F.concat("known", "tokens")).alias("m")).select("row", "m.*")
+    contexts = mentions.select(
+        "text", "kind", F.explode(_patterns(F.col("before"), F.col("text"), F.col("after"))).alias("pattern")
     )
-    patterns = stored(reliable_patterns(mentions), "patterns")
+    accepted = stored(identifiers(contexts), "identifiers")
     discovered = stored(
         mentions.filter(F.col("kind") == IDENTIFIER)
-        .join(broadcast_if_small(patterns), "pattern", "left_semi")
+        .join(broadcast_if_small(accepted), "text", "left_semi")
         .groupBy("row")
-        .agg(F.collect_set(F.struct("start", "kind", "end")).alias("more")),
+        .agg(F.collect_list(F.struct("start", "kind", "end")).alias("more")),
         "discovered",
     )
     known_spans = _spans(F.col("known"))

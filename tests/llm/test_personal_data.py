@@ -96,6 +96,21 @@ def test_each_known_form_discovers_other_forms_in_its_context(spark):
     assert [clean[len(rows) - 2], clean[len(rows) - 1]] == rows[-2:]
 
 
+def test_discovered_identifiers_spread_to_new_contexts_and_all_their_places(spark):
+    # All entities and sentences are made up for the test.
+    rows = [f"please write to q{i}@x.test for help" for i in range(9)]
+    found = [f"KD-{i}-884210" for i in range(3)]
+    rows += [f"please write to {token} for help" for token in found]
+    rows += [f"membership of {token} has ended" for token in found]
+    rows += ["membership of ZX-7-310055 has ended", f"({found[0]})", "(KD-9-884210)"]
+    clean = {r.doc_id: r.text for r in personal_data.redact(documents(spark, rows)).collect()}
+    assert [clean[i] for i in range(9, len(rows))] == (
+        ["please write to <identifier> for help"] * 3
+        + ["membership of <identifier> has ended"] * 4
+        + ["(<identifier>)", "(KD-9-884210)"]
+    )
+
+
 def test_redaction_keeps_columns_and_other_text(spark):
     rows = texts()[:25]
     docs = documents(spark, rows).withColumn("spans", F.lit("clash"))

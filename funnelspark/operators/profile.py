@@ -328,9 +328,11 @@ def _nth_of_kind(traits: DataFrame, cond: Column, limit: int) -> DataFrame:
     return top_k(traits.filter(cond), DS, ["position"], limit, "__nth").drop("__nth")
 
 
-def profile_numeric(values: DataFrame, traits: DataFrame) -> DataFrame:
-    """Min, max, mean, exact median and sum of the first 10 numeric columns per dataset."""
-    cols = _nth_of_kind(traits, F.col("is_numeric"), PROFILE_NUMERIC_COLUMNS).select(*COL)
+def profile_numeric(
+    values: DataFrame, traits: DataFrame, columns: int = PROFILE_NUMERIC_COLUMNS
+) -> DataFrame:
+    """Min, max, mean, exact median and sum of the first numeric columns per dataset."""
+    cols = _nth_of_kind(traits, F.col("is_numeric"), columns).select(*COL)
     nums = values.join(cols, COL, "left_semi").filter(~is_missing(F.col("value"))).select(
         *COL, strip_ws(F.col("value")).try_cast("double").alias("x"), "n"
     )
@@ -346,16 +348,18 @@ def profile_numeric(values: DataFrame, traits: DataFrame) -> DataFrame:
     )
 
 
-def profile_categorical(values: DataFrame, traits: DataFrame) -> DataFrame:
-    """Distinct count and top 5 values of low-cardinality text columns among the first 10."""
-    text_cols = _nth_of_kind(traits, ~F.col("is_numeric"), PROFILE_TEXT_COLUMNS).filter(
+def profile_categorical(
+    values: DataFrame, traits: DataFrame, columns: int = PROFILE_TEXT_COLUMNS, top: int = TOP_VALUES
+) -> DataFrame:
+    """Distinct count and top values of low-cardinality text columns among the first ones."""
+    text_cols = _nth_of_kind(traits, ~F.col("is_numeric"), columns).filter(
         F.col("distinct_count") < CATEGORICAL_MAX_DISTINCT
     ).select(*COL, "distinct_count")
     present = values.join(text_cols.select(*COL), COL, "left_semi").filter(
         ~is_missing(F.col("value"))
     )
-    top = top_k(present, COL, [F.col("n").desc(), F.col("value").asc()], TOP_VALUES, "__r")
-    tops = top.groupBy(*COL).agg(
+    first = top_k(present, COL, [F.col("n").desc(), F.col("value").asc()], top, "__r")
+    tops = first.groupBy(*COL).agg(
         F.sort_array(F.collect_list(F.struct("__r", "value", "n"))).alias("t")
     )
     return text_cols.join(tops, COL, "left").select(

@@ -1,7 +1,7 @@
 """Text summaries of datasets and suggested column mappings.
 
 ``dataset_card`` writes, per workspace, the context text handed to the question
-assistant: shape, column names, numeric statistics, top categories and sample records
+assistant: shape, all column names, numeric statistics, categories and first records
 of the current buyers and visitors datasets, cut at 2,000 characters.  It is assembled
 from per-column profile rows (a few dozen per dataset), never from raw rows.
 
@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from funnelspark.functions.ranking import top_k
 from funnelspark.operators.datasets import current_rows, current_uploads
 from funnelspark.operators.profile import (
+    CATEGORICAL_MAX_DISTINCT,
     counts_of_cells,
     dataset_rows,
     profile_categorical,
     profile_numeric,
     traits_from_values,
 )
+from funnelspark.session import checkpoint_dir
 from funnelspark.sources.tables import (
     BUYERS,
     VISITORS,
@@ -34,83 +36,92 @@ from funnelspark.sources.tables import (
 )
 
 CARD_CHARS = 2000
-CARD_COLUMNS = 15
-CARD_NUMERIC = 5
-CARD_CATEGORIES = 5
+# Values named with each category; its other values come last in the card.
 CARD_TOP_VALUES = 3
-CARD_RECORDS = 3
-CARD_RECORD_FIELDS = 5
 
-def _sections(buyers: DataFrame, visitors: DataFrame) -> DataFrame:
-    """workspace_id, kind, section text of every given buyers and visitors dataset.
+
+def _parts(buyers: DataFrame, visitors: DataFrame) -> DataFrame:
+    """workspace_id, importance, kind, part: the texts about every given dataset, 0 the most important.
 
     Both kinds are profiled in one pass: one cell table, one value aggregation.
     """
     kinds = {BUYERS: buyers, VISITORS: visitors}
     names = {k: export_columns(df) for k, df in kinds.items()}
     cells = long_cells(buyers, BUYERS).unionByName(long_cells(visitors, VISITORS))
-    values = counts_of_cells(cells)
-    n_rows = dataset_rows(buyers, BUYERS).unionByName(dataset_rows(visitors, VISITORS))
-    traits = traits_from_values(values, n_rows)
+    # Every part reads these tables; kept as files, they are not planned anew for each.
+    checkpoint_dir(cells.sparkSession)
+    values = counts_of_cells(cells).checkpoint()
+    n_rows = dataset_rows(buyers, BUYERS).unionByName(dataset_rows(visitors, VISITORS)).checkpoint()
+    traits = traits_from_values(values, n_rows).checkpoint()
     ds = ["file_type", "upload_id"]
     positions = traits.select(*ds, "column_name", "position")
+    widest = max(map(len, names.values()))
+    # A record is at least as long as its column names, so no more records than these fit.
+    n_records = CARD_CHARS // min(len("=, ".join(v)) + 1 for v in names.values()) + 1
+    title = F.initcap("file_type")
 
-    def joined_text(df, order: str, text, sep: str, out: str) -> DataFrame:
-        return df.groupBy(*ds).agg(F.array_join(F.transform(
-            F.sort_array(F.collect_list(F.struct(order, text.alias("t")))), lambda e: e["t"]),
-            sep).alias(out))
-
-    numeric = top_k(profile_numeric(values, traits).join(positions, [*ds, "column_name"]), ds,
-                    ["position"], CARD_NUMERIC, "__r")
-    num_text = joined_text(numeric, "__r", F.format_string(
-        "%s: min %.2f, max %.2f, mean %.2f, median %.2f", "column_name", "min_value",
-        "max_value", "mean_value", "median_value"), "; ", "numeric_text")
-    cats = top_k(profile_categorical(values, traits).join(positions, [*ds, "column_name"]), ds,
-                 ["position"], CARD_CATEGORIES, "__r")
-    cat_text = joined_text(cats, "__r", F.concat(
-        F.col("column_name"), F.lit(" ("),
-        F.array_join(F.slice("top_values", 1, CARD_TOP_VALUES), ", "), F.lit(")")),
-        "; ", "category_text")
-    first_rows = top_k(cells.filter(F.col("position") == 1).select(*ds, "row_id"), ds,
-                       ["row_id"], CARD_RECORDS, "__r")
-    fields = cells.filter(F.col("position") <= CARD_RECORD_FIELDS).join(first_rows,
-                                                                         [*ds, "row_id"])
-    records = fields.groupBy(*ds, "row_id", "__r").agg(F.array_join(F.transform(
-        F.sort_array(F.collect_list(F.struct("position", F.concat(
-            F.col("column_name"), F.lit("="), F.coalesce("value", F.lit(""))).alias("t")))),
-        lambda e: e["t"]), ", ").alias("record"))
-    rec_text = joined_text(records, "__r", F.col("record"), " | ", "records_text")
+    def joined(df: DataFrame, keys: list[str], text: Column, sep: str) -> DataFrame:
+        """The texts of each dataset in the order of their columns."""
+        return df.groupBy(*keys).agg(F.array_join(F.transform(
+            F.sort_array(F.collect_list(F.struct("position", text.alias("t")))), lambda e: e["t"]),
+            sep).alias("text"))
+
+    def part(df: DataFrame, importance: Column, text: Column) -> DataFrame:
+        return df.select(*ds, importance.cast("int").alias("importance"), text.alias("part"))
 
     def per_kind(values_by_kind: dict) -> Column:
         return F.when(F.col("file_type") == BUYERS, F.lit(values_by_kind[BUYERS])).otherwise(
             F.lit(values_by_kind[VISITORS]))
 
-    header = n_rows.select(*ds, F.format_string(
-        "%s dataset: %d rows x %d columns. Columns: %s.", F.initcap("file_type"), "rows",
+    header = part(n_rows, F.lit(0), F.format_string(
+        "%s dataset: %d rows x %d columns. Columns: %s.", title, "rows",
         per_kind({k: len(v) for k, v in names.items()}),
-        per_kind({k: ", ".join(v[:CARD_COLUMNS]) for k, v in names.items()})).alias("head"))
+        per_kind({k: ", ".join(v) for k, v in names.items()})))
+    numeric = joined(
+        profile_numeric(values, traits, widest).join(positions, [*ds, "column_name"]), ds,
+        F.format_string("%s: min %.2f, max %.2f, mean %.2f, median %.2f", "column_name",
+                        "min_value", "max_value", "mean_value", "median_value"), "; ")
+    categories = profile_categorical(values, traits, widest, CATEGORICAL_MAX_DISTINCT).join(
+        positions, [*ds, "column_name"])
+
+    def named_values(first: int) -> Column:
+        return F.concat("column_name", F.lit(" ("), F.array_join(
+            F.slice("top_values", first, CARD_TOP_VALUES if first == 1 else CATEGORICAL_MAX_DISTINCT),
+            ", "), F.lit(")"))
+
+    top = joined(categories, ds, named_values(1), "; ")
+    more = joined(categories.filter(F.size("top_values") > CARD_TOP_VALUES), ds,
+                  named_values(CARD_TOP_VALUES + 1), "; ")
+    first_rows = top_k(cells.filter(F.col("position") == 1).select(*ds, "row_id"), ds,
+                       ["row_id"], n_records, "__r")
+    records = joined(cells.join(first_rows, [*ds, "row_id"]), [*ds, "__r"], F.concat(
+        "column_name", F.lit("="), F.coalesce("value", F.lit(""))), ", ")
+    parts = (
+        header
+        .unionByName(part(numeric, F.lit(1), F.concat(title, F.lit(" numbers: "), "text", F.lit("."))))
+        .unionByName(part(top, F.lit(2), F.concat(title, F.lit(" categories: "), "text", F.lit("."))))
+        .unionByName(part(records, F.col("__r") + 2, F.concat(title, F.lit(" record: "), "text")))
+        .unionByName(part(more, F.lit(n_records + 3),
+                          F.concat(title, F.lit(" further values: "), "text", F.lit("."))))
+    )
     owners = buyers.select(F.lit(BUYERS).alias("file_type"), "upload_id", "workspace_id") \
         .unionByName(visitors.select(F.lit(VISITORS).alias("file_type"), "upload_id",
                                      "workspace_id")) \
         .groupBy(*ds).agg(F.min("workspace_id").alias("workspace_id"))
-    out = header.join(num_text, ds, "left").join(cat_text, ds, "left").join(
-        rec_text, ds, "left").join(owners, ds)
-    text = F.concat_ws(" ", "head",
-                       F.concat(F.lit("Numeric: "), F.coalesce("numeric_text", F.lit("none")),
-                                F.lit(".")),
-                       F.concat(F.lit("Categories: "), F.coalesce("category_text", F.lit("none")),
-                                F.lit(".")),
-                       F.concat(F.lit("Sample: "), F.coalesce("records_text", F.lit("none"))))
-    return out.select("workspace_id", F.col("file_type").alias("kind"), text.alias("section"))
+    return parts.join(owners, ds).select(
+        "workspace_id", "importance", F.col("file_type").alias("kind"), "part")
 
 
 def dataset_card(upload_log: DataFrame, buyers: DataFrame, visitors: DataFrame) -> DataFrame:
-    """workspace_id, buyers_upload_id, visitors_upload_id, card (at most 2,000 characters)."""
-    sections = _sections(current_rows(upload_log, buyers, BUYERS),
-                         current_rows(upload_log, visitors, VISITORS))
-    cards = sections.groupBy("workspace_id").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("kind", "section"))),
-                                 lambda e: e["section"]), "\n").alias("card"))
+    """workspace_id, buyers_upload_id, visitors_upload_id, card (at most 2,000 characters).
+
+    Only that limit cuts the text, so the parts stand in the order of their importance.
+    """
+    parts = _parts(current_rows(upload_log, buyers, BUYERS),
+                   current_rows(upload_log, visitors, VISITORS))
+    cards = parts.groupBy("workspace_id").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("importance", "kind", "part"))),
+                                 lambda e: e["part"]), "\n").alias("card"))
     ids = current_uploads(upload_log, buyers, BUYERS).select(
         "workspace_id", F.col("upload_id").alias("buyers_upload_id")).join(
         current_uploads(upload_log, visitors, VISITORS).select(

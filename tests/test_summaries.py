@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from funnelspark.plans.summary import (
     CARD_CHARS,
     STANDARD_FIELDS,
+    _parts,
     dataset_card_job,
     suggest_mapping,
 )
-from funnelspark.sources.tables import long_cells
+from funnelspark.sources.tables import export_columns, long_cells
 
 
 def test_cards_are_per_workspace_and_cut(spark, sf0001):
@@ -26,6 +27,27 @@ def test_cards_are_per_workspace_and_cut(spark, sf0001):
             assert card.card.index("Buyers dataset:") < card.card.index("Visitors dataset:")
 
 
+def test_cards_name_all_columns_of_both_kinds(spark, sf0001):
+    names = {kind: export_columns(spark.read.parquet(f"{sf0001}/{table}.parquet"))
+             for kind, table in (("Buyers", "buyer_rows"), ("Visitors", "visitor_rows"))}
+    for card in dataset_card_job(spark, sf0001).collect():
+        for kind, upload in (("Buyers", card.buyers_upload_id), ("Visitors", card.visitors_upload_id)):
+            if upload is not None:
+                head = next(x for x in card.card.split("\n") if x.startswith(f"{kind} dataset:"))
+                assert head.endswith(f"Columns: {', '.join(names[kind])}.")
+
+
+def test_short_cards_hold_everything(spark):
+    # Made-up datasets for the test: seven number columns, and more records than three.
+    columns = [f"n{i}" for i in range(7)]
+    buyers = spark.createDataFrame(
+        [("w", 1, r, *(str(10 * i + r) for i in range(7))) for r in range(1, 6)],
+        "workspace_id string, upload_id long, row_id long, " + ", ".join(f"{c} string" for c in columns))
+    parts = [r.part for r in _parts(buyers, buyers.limit(0)).orderBy("importance").collect()]
+    assert all(f"{c}: min " in parts[1] for c in columns)
+    assert parts[2:] == ["Buyers record: " + ", ".join(f"n{i}={10 * i + r}" for i in range(7)) for r in range(1, 6)]
+
+
 def test_names_and_all_values_decide_together(spark):
     # Made-up export columns and values for the test.
     rows = [(1, i, f"p{i}@x.test", "2025-01-0%d" % (i % 9 + 1), "n/a" if i < 9 else "%d.50" % i, "Acme", f"t{i}", None)

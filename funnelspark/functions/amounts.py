@@ -120,9 +120,9 @@ def with_amount(df: DataFrame, source: str, target: str = "amount",
 
     A failed reading in rules 2-4 gives 0.
 
-    With ``legacy=True`` rule 6 is skipped, reproducing the original single-machine
-    reading exactly: '-50' reads as 50 (the sign is not a digit) and '$100K-$500K' as
-    100500.  Use it only to reconcile with reports made that way.
+    With ``legacy=True`` rule 6 is skipped and rule 3 also removes ``andover``, reproducing
+    the original single-machine reading exactly: '-50' reads as 50 (the sign is not a digit),
+    '$100K-$500K' as 100500 and '5000andover' as 7500.  Use it only to reconcile with reports made that way.
     """
     p = f"__{target}_"
     s = F.col(f"{p}s")
@@ -141,12 +141,11 @@ def with_amount(df: DataFrame, source: str, target: str = "amount",
         rules = rules.when(_number(s).isNotNull(), F.lit(0))
     out = out.withColumn(f"{p}rule", rules.otherwise(F.lit(5)))
     to_parts = F.split(s, " to ", -1)
+    over = F.regexp_replace(s, "and ?over" if legacy else "and over", "")
     out = out.withColumns(
         {
             f"{p}uw": F.when(rule == 2, _words(F.replace(s, F.lit("under"), F.lit("")))),
-            f"{p}ow": F.when(rule == 3, _words(
-                F.replace(F.replace(s, F.lit("and over"), F.lit("")), F.lit("over"), F.lit(""))
-            )),
+            f"{p}ow": F.when(rule == 3, _words(F.replace(over, F.lit("over"), F.lit("")))),
             f"{p}lw": F.when(rule == 4, _words(F.get(to_parts, 0))),
             f"{p}hw": F.when(rule == 4, _words(F.get(to_parts, 1))),
             f"{p}aw": F.when(rule == 5, _words(s)),
@@ -249,7 +248,8 @@ def sql_cleaned_amount_text(raw: str) -> str:
 def sql_amount(s: str, legacy: bool = False) -> str:
     """DuckDB expression of the revenue grammar over already cleaned text ``s``."""
     under = sql_number_and_word(sql_words(f"replace({s}, 'under', '')"))
-    over = sql_number_and_word(sql_words(f"replace(replace({s}, 'and over', ''), 'over', '')"))
+    over = sql_number_and_word(sql_words(
+        f"replace(regexp_replace({s}, 'and {'?' if legacy else ''}over', '', 'g'), 'over', '')"))
     lo = sql_number_and_word(sql_words(f"string_split({s}, ' to ')[1]"))
     hi = sql_number_and_word(sql_words(f"string_split({s}, ' to ')[2]"))
     words = sql_words(s)

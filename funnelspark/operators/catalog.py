@@ -80,11 +80,15 @@ def _is_json_object(text: Column) -> Column:
     """Whether the whole text is one JSON object.
 
     The JSON functions ignore what follows a complete value.  Inside a list and inside an
-    object, further text is an error or a further entry.
+    object, further text is an error or a further entry.  They also allow single quotes and NaN,
+    unless told otherwise.
     """
+    strict = F.from_json(text, "map<string,string>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     named = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}"))))
-    whole = F.json_object_keys(text).isNotNull() & (listed == 1) & (named == 1)
+    whole = (F.json_object_keys(text).isNotNull() & strict.isNotNull() & (listed == 1)
+             & (named == 1))
     return F.coalesce(whole, F.lit(False))
 
 

@@ -157,6 +157,8 @@ FIELD_VALUES = {
 # A name counts for this much, values for the rest; below the minimum no field is suggested.
 NAME_WEIGHT = 0.65
 MIN_SUPPORT = 0.5
+# What a name counts for that has further words beside the field's, such as personal_city.
+CONTAINED = 0.75
 
 
 def _value_look(value: Column) -> Column:
@@ -195,9 +197,9 @@ def suggest_mapping(cells: DataFrame) -> DataFrame:
     """file_type, upload_id, column_name, field, name_support, value_support, pct_mapped.
 
     name_support is the share of letter pairs that the column's and the field's names have in
-    common; value_support the share of the column's values that look as the field's should (half of
-    it where that is plain text).  The
-    field with the highest weighted sum is suggested, the earlier one if two are equal.
+    common, and at least CONTAINED where the column's name has all words of the field's;
+    value_support the share of the column's values that look as the field's should (half of it where
+    that is plain text, or anything).  The field with the highest weighted sum is suggested, the earlier one if two are equal.
     """
     ds = ["file_type", "upload_id"]
     looks = ("email", "url", "ip", "time", "number", "text")
@@ -207,7 +209,10 @@ def suggest_mapping(cells: DataFrame) -> DataFrame:
     pairs = columns.select("*", F.explode(_standard_fields()).alias("f"))
     own, other = _letter_pairs(F.col("column_name")), _letter_pairs(F.col("f.field"))
     named = 2.0 * F.size(F.array_intersect(own, other)) / (F.size(own) + F.size(other))
-    fitting = F.when(F.col("f.look").isNull(), F.col("n"))
+    words = F.split(F.regexp_replace(F.lower("column_name"), "[^a-z0-9]+", "_"), "_")
+    contained = F.size(F.array_except(F.split("f.field", "_"), words)) == 0
+    named = F.when(contained, F.greatest(named, F.lit(CONTAINED))).otherwise(named)
+    fitting = F.when(F.col("f.look").isNull(), F.col("n") * 0.5)
     for x in looks:
         # Plain text fits many fields, so it says less.
         fitting = fitting.when(F.col("f.look") == x, F.col(x) * (0.5 if x == "text" else 1.0))

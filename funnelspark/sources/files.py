@@ -14,6 +14,7 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import lzma
 import sys
 import zipfile
 import zlib
@@ -39,7 +40,8 @@ GZIP_MAGIC = b"\x1f\x8b"
 ZIP_MAGIC = b"PK\x03\x04"
 # Damaged data, encrypted members, and compression methods that are not known.
 UNREADABLE_ARCHIVE = (
-    zipfile.BadZipFile, zlib.error, RuntimeError, NotImplementedError, OSError, EOFError, ValueError,
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, RuntimeError, NotImplementedError, OSError,
+    EOFError, ValueError,
 )
 
 PARSED_SCHEMA = (

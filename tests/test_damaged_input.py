@@ -16,9 +16,9 @@ from funnelspark.sources.files import parse_exports
 TEXT = b"email,revenue\n" + b"".join(b"a%d@x.io,%d\n" % (i, i) for i in range(300))
 
 
-def zipped() -> bytes:
+def zipped(method: int = zipfile.ZIP_DEFLATED) -> bytes:
     out = io.BytesIO()
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(out, "w", method) as archive:
         archive.writestr("a.csv", TEXT)
     return out.getvalue()
 
@@ -50,11 +50,26 @@ def test_unreadable_files_are_rejected_and_others_load(spark):
     assert sorted(r.file_id for r in found.collect()) == [4, 5, 6, 7]
 
 
+def test_damage_anywhere_in_an_archive_never_stops_other_files(spark):
+    methods = [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA]
+    files = [("good.csv", TEXT)]
+    for method in methods:
+        archive = zipped(method)
+        files += [(f"{method}.zip", changed(archive, {at: archive[at] ^ 255, at + 1: 7}))
+                  for at in range(0, min(len(archive) - 1, 1500), 9)]
+    rows = [(i, name, data) for i, (name, data) in enumerate(files)]
+    table = spark.createDataFrame(rows, "file_id long, file_name string, content binary")
+    found = parse_exports(table).filter("kind = 'file'").select("file_id", "status").collect()
+    assert sorted(r.file_id for r in found) == list(range(len(files)))
+    assert {r.status for r in found if r.file_id == 0} == {"ok"}
+
+
 @pytest.mark.parametrize(
     "text, complete",
     [
         ('{"a":1}', True), (" {} ", True), ('{"a":1}xyz', False), ('{"a":1},"b":2', False),
         ('{"a":1}}', False), ('{"a":1}] [', False), ('{"a":', False), ("[1]", False), ("", False), (None, False),
+        ("{'a':1}", False), ("""{"a":'x'}""", False), ("""{"a":"it's"}""", True), ('{"a":1,"a":2}', True),
     ],
 )
 def test_only_whole_json_objects_are_settings(spark, text, complete):

@@ -144,3 +144,9 @@ def test_legacy_amounts_drop_signs_and_compact_values(spark):
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, t string")
     got = {r.i: r.a for r in with_amount(df, "t", "a", legacy=True).collect()}
     assert [got[i] for i in range(len(cases))] == [v for _, v in cases]
+
+
+def test_legacy_amounts_read_over_without_a_space(spark):
+    texts = {"5000andover": 7500.0, "5000 and over": 7500.0, "over 20": 30.0, "10andunder": 0.0}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.a for r in with_amount(df, "t", "a", legacy=True).collect()} == texts

@@ -70,3 +70,14 @@ def test_visitor_suggestions_use_visitor_fields(spark, sf0001):
     assert out.filter(~F.col("field").isin(STANDARD_FIELDS["visitors"])).count() == 0
     got = {r.column_name: r.field for r in out.select("column_name", "field").distinct().collect()}
     assert got["email"] == "email" and got["visit_date"] == "visit_date"
+
+
+def test_buyer_columns_get_the_fields_they_hold(spark, sf0001):
+    cells = long_cells(spark.read.parquet(f"{sf0001}/buyer_rows.parquet"), "buyers")
+    got = {(r.column_name, r.field) for r in suggest_mapping(cells).select("column_name", "field").distinct().collect()}
+    fields = dict(got)
+    assert len(fields) == len(got)
+    exact = set(STANDARD_FIELDS["buyers"]) & set(fields)
+    assert {name: fields[name] for name in exact} == {name: name for name in exact}
+    assert fields["personal_city"] == "city" and fields["personal_state"] == "state"
+    assert fields["homeowner"] is None and fields["married"] is None and fields["children"] is None

@@ -97,9 +97,9 @@ def _distance(p: str, q: str) -> Column:
 
 def _in_blocks(rows: DataFrame, within: list[str], item: str, size: int, block: str, place: str) -> DataFrame:
     """Deal rows to blocks of about ``size``, and number them from 0 in each."""
-    sizes = rows.groupBy(*within).agg(F.ceil(F.count("*") / size).alias("blocks"))
+    sizes = stored(rows.groupBy(*within).agg(F.ceil(F.count("*") / size).alias("blocks")), "block-counts")
     number = F.row_number().over(Window.partitionBy(*within, block).orderBy(item)) - 1
-    dealt = rows.join(sizes, within).withColumn(block, F.pmod(F.xxhash64(item), "blocks"))
+    dealt = rows.join(broadcast_if_small(sizes), within).withColumn(block, F.pmod(F.xxhash64(item), "blocks"))
     return dealt.withColumn(place, number).drop("blocks")
 
 

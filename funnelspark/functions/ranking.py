@@ -7,6 +7,7 @@
   a group without a cap.  A plain window would send a whole group to one task; here
   the rows are range-partitioned on (group, order), summed inside each partition, and
   shifted by the totals of the earlier partitions of the same group.
+* :func:`latest_value` carries the last value before each row forward in the same way.
 * :func:`exact_quantiles` / :func:`weighted_quantiles` find exact quantiles from the
   running counts, never holding a group's values in memory.
 * :func:`most_frequent` picks the most frequent value per group with two partial
@@ -80,6 +81,37 @@ def running_total(
     )
 
 
+def latest_value(
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value: str, out_col: str
+) -> DataFrame:
+    """The last non-null ``value`` at or before each row of its group, in ``order_cols`` order.
+
+    Rows are range-partitioned on (group, order), as in :func:`running_total`, so a large group
+    spreads over many tasks.  Each partition then needs only what the earlier ones of its first
+    group ended with: at most one value per partition.
+    """
+    pid, local, end = "__lv_pid", "__lv_local", "__lv_end"
+    ranged = df.repartitionByRange(*group_cols, *order_cols).withColumn(pid, F.spark_partition_id())
+    upto = (
+        Window.partitionBy(*group_cols, pid)
+        .orderBy(*order_cols)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    checkpoint_dir(df.sparkSession)
+    filled = ranged.withColumn(local, F.last(value, ignorenulls=True).over(upto)).checkpoint()
+    ends = filled.groupBy(*group_cols, pid).agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order_cols))).alias(end)
+    )
+    before = Window.partitionBy(*group_cols).orderBy(pid).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carried = ends.withColumn(end, F.last(end, ignorenulls=True).over(before)).filter(
+        F.col(end).isNotNull()
+    )
+    joined = filled.join(F.broadcast(carried), [*group_cols, pid], "left")
+    return joined.withColumn(out_col, F.coalesce(local, end)).drop(pid, local, end)
+
+
 def number_all(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -64,47 +64,6 @@ def upload_ingest(export_files: DataFrame, parsed: DataFrame | None = None) -> D
     return stored_cells(export_files, parsed).drop("col_pos")
 
 
-def run_upload_ingest(spark: SparkSession, export_files: DataFrame, store_dir: str) -> None:
-    """Write the stored datasets, rejected files, upload records, audit events and profiles.
-
-    Every output is a full, deterministic recomputation over ``export_files``, so a rerun
-    after a failure rewrites the same rows (nothing is appended twice).  The parsed files
-    are checkpointed once to ``spark.checkpoint.dir`` and shared by all the writes.
-    """
-    store = store_dir.rstrip("/")
-    checkpoint_dir(spark)
-    # Several outputs are written from the parsed files: materialise the parse once in
-    # the shared checkpoint folder so no write repeats the per-file decoding.
-    parsed = parse_exports(export_files).checkpoint()
-    checks = file_checks(export_files, parsed)
-    checks.filter(F.col("status") == "rejected").select(
-        "file_id", "workspace_id", "file_type", "file_name", "reason"
-    ).write.mode("overwrite").parquet(f"{store}/rejected_files")
-    datasets = stored_cells(export_files, parsed)
-    (datasets.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("workspace_id", "file_type").parquet(f"{store}/datasets"))
-    accepted = checks.filter(F.col("status") == "ok")
-    accepted.select("file_id", "workspace_id", F.col("file_name").alias("filename"),
-                    "file_type", F.col("rows").alias("row_count"),
-                    F.col("landed_at").alias("uploaded_at")).write.mode("overwrite").parquet(
-        f"{store}/upload_records")
-    accepted.select("file_id", "workspace_id", F.lit("upload").alias("action"),
-                    F.concat(F.lit("uploaded "), F.col("file_name")).alias("details"),
-                    F.col("landed_at").alias("created_at")).write.mode("overwrite").parquet(
-        f"{store}/upload_events")
-    stored = spark.read.parquet(f"{store}/datasets")
-    stored_profile(stored).write.mode("overwrite").parquet(f"{store}/profiles")
-
-
-def stored_profile(stored: DataFrame) -> DataFrame:
-    """Column summaries of stored long-format datasets; a dataset is one stored file."""
-    cells = stored.select("file_type", F.col("file_id").alias("upload_id"), "row_id",
-                          "column_name", F.col("col_pos").alias("position"), "value")
-    values = counts_of_cells(cells)
-    rows = cells.groupBy("file_type", "upload_id").agg(F.countDistinct("row_id").alias("rows"))
-    return column_summaries(cells, traits_from_values(values, rows))
-
-
 def apply_mapping(export_files: DataFrame, parsed: DataFrame, changes: DataFrame) -> DataFrame:
     """file_id, row_id, col_pos, column_name, value after renaming by saved mappings."""
     names = mapped_names(export_files, parsed, changes)
@@ -185,10 +144,14 @@ def export_events(buyers: DataFrame) -> DataFrame:
 
 def profile_snapshot(buyers: DataFrame, visitors: DataFrame) -> DataFrame:
     """Summaries, numeric and categorical profiles of every column of every dataset."""
-    b_cells, v_cells = long_cells(buyers, BUYERS), long_cells(visitors, VISITORS)
-    cells = b_cells.unionByName(v_cells)
+    cells = long_cells(buyers, BUYERS).unionByName(long_cells(visitors, VISITORS))
+    return profile_of_cells(
+        cells, dataset_rows(buyers, BUYERS).unionByName(dataset_rows(visitors, VISITORS)))
+
+
+def profile_of_cells(cells: DataFrame, rows: DataFrame) -> DataFrame:
+    """The profile of datasets given as cells; ``rows`` has each one's number of rows."""
     values = counts_of_cells(cells)
-    rows = dataset_rows(buyers, BUYERS).unionByName(dataset_rows(visitors, VISITORS))
     traits = traits_from_values(values, rows)
     keys = ["file_type", "upload_id", "column_name"]
     summary = column_summaries(cells, traits)
@@ -246,17 +209,3 @@ def missing_required_fields_job(spark: SparkSession, base_dir: str):
     files = read_table(spark, base_dir, "export_files")
     return missing_required_fields(files, parse_exports(files),
                                    read_table(spark, base_dir, "setting_changes"))
-
-
-def store_dataset_job(spark: SparkSession, base_dir: str):
-    """Run the ingest into a fresh store and return the stored datasets as read back.
-
-    The store folder holds the datasets (partitioned by workspace and kind, each pair
-    replaced by its newest accepted file), upload records, audit events, rejected files
-    and profiles.
-    """
-    store = _scratch(spark, "store")
-    run_upload_ingest(spark, read_table(spark, base_dir, "export_files"), store)
-    return spark.read.parquet(f"{store}/datasets").select(
-        F.col("workspace_id").cast("bigint").alias("workspace_id"), "file_type", "file_id",
-        "row_id", "col_pos", "column_name", "value")

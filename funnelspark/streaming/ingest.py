@@ -1,16 +1,9 @@
-"""Continuous ingest of landed export files.
+"""Continuous ingest of landed export files into the same store that batch runs fill.
 
-Each micro-batch parses and checks its files exactly as the batch ingest does.  The
-stored dataset of a (workspace, kind) is replaced only when the batch holds a file that
-is newer, by (landed_at, file_id), than every accepted file seen before; the registry
-of accepted files is what decides, so the final state equals a batch ingest of all
-landed files whatever the batching.
-
-Exactly-once: every output of batch ``n`` goes to folders named after ``n`` and is
-written in overwrite mode, and the dataset partitions it replaces are recomputed from
-the registry of earlier batches plus batch ``n`` itself.  Replaying a batch after a
-crash or restart therefore rewrites identical rows; upload records and audit events are
-never appended twice.
+Each micro-batch goes through the batch ingest under a name of its own.  The store decides by its
+upload records which files are new and which dataset is the newest, so the final state equals a batch
+ingest of all landed files, whatever the batching; replaying a micro-batch after a crash or restart
+replaces what it wrote before.
 """
 
 from __future__ import annotations
@@ -18,59 +11,19 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from funnelspark.plans.ingest import current_files
+from funnelspark.plans.store import store_files
+from funnelspark.plans.store import stored_datasets as stored_cells
 from funnelspark.session import checkpoint_dir
-from funnelspark.sources.files import clean_table, file_checks, parse_exports
-from funnelspark.sources.tables import read_if_written
 from funnelspark.streaming.visits import stream_table
 
-KEY = ["workspace_id", "file_type"]
-
-
-def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, store: str) -> None:
-    """Ingest one micro-batch of landed files into the store (idempotent per batch id)."""
-    parsed = parse_exports(files)
-    checks = file_checks(files, parsed).cache()
-    accepted = checks.filter(F.col("status") == "ok").select(
-        *KEY, "file_id", "file_name", "landed_at", "rows")
-    earlier = read_if_written(spark, f"{store}/registry")
-    if earlier is not None:
-        earlier = earlier.filter(F.col("batch") < batch_id).drop("batch")
-        seen = earlier.select(*KEY, "file_id", "landed_at").unionByName(
-            accepted.select(*KEY, "file_id", "landed_at"))
-    else:
-        seen = accepted.select(*KEY, "file_id", "landed_at")
-    winners = current_files(seen.withColumn("status", F.lit("ok")))
-    replaced = winners.join(accepted.select("file_id"), "file_id", "left_semi")
-    cells = clean_table(parsed).join(replaced, "file_id").select(
-        *KEY, "file_id", "row_id", "column_name", "value")
-    if not replaced.isEmpty():
-        (cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*KEY).parquet(f"{store}/datasets"))
-    checks.filter(F.col("status") == "rejected").select(
-        "file_id", *KEY, "file_name", "reason").write.mode("overwrite").parquet(
-        f"{store}/rejected/batch={batch_id}")
-    accepted.select(*KEY, "file_id", "landed_at").write.mode("overwrite").parquet(
-        f"{store}/registry/batch={batch_id}")
-    accepted.select("file_id", "workspace_id", F.col("file_name").alias("filename"),
-                    "file_type", F.col("rows").alias("row_count"),
-                    F.col("landed_at").alias("uploaded_at")).write.mode("overwrite").parquet(
-        f"{store}/upload_records/batch={batch_id}")
-    accepted.select("file_id", "workspace_id", F.lit("upload").alias("action"),
-                    F.concat(F.lit("uploaded "), F.col("file_name")).alias("details"),
-                    F.col("landed_at").alias("created_at")).write.mode("overwrite").parquet(
-        f"{store}/upload_events/batch={batch_id}")
-    checks.unpersist()
-
 
 def run_stream_ingest(spark: SparkSession, source: DataFrame, store_dir: str,
                       wait_seconds: int | None = None):
     """Run the ingest stream until all available files are processed."""
     store = store_dir.rstrip("/")
     query = (source.writeStream
-             .foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, store))
+             .foreachBatch(lambda df, bid: store_files(spark, df, store, f"stream-{bid}"))
              .option("checkpointLocation", f"{store}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination(wait_seconds)
@@ -79,9 +32,7 @@ def run_stream_ingest(spark: SparkSession, source: DataFrame, store_dir: str,
 
 def stored_datasets(spark: SparkSession, store_dir: str) -> DataFrame:
     """workspace_id, file_type, file_id, row_id, column_name, value of the store."""
-    return spark.read.parquet(f"{store_dir.rstrip('/')}/datasets").select(
-        F.col("workspace_id").cast("bigint").alias("workspace_id"), "file_type", "file_id",
-        "row_id", "column_name", "value")
+    return stored_cells(spark, store_dir).drop("col_pos")
 
 
 def stream_ingest_exports_job(spark: SparkSession, base_dir: str):

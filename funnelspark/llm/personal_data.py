@@ -2,9 +2,10 @@
 
 E-mail and IP addresses, card and phone numbers are found by their form.  These seeds induce
 lexical patterns: the words before and after an entity, whatever its form.  Patterns and the
-tokens that fill them form a graph over the whole corpus; a pattern is as reliable as its tokens
-are on average, and a token as its best pattern.  Tokens that score well support further patterns in
-the next round.  After a few rounds, they count as identifiers wherever they stand.  All steps are DataFrame operations.
+tokens that fill them form a graph over the whole corpus; a pattern's confidence is the share of its
+tokens that are reliable, and a token's that of its best pattern.  Tokens of high confidence are
+reliable from the next round on, and support further patterns.  When a round accepts no further tokens, all accepted ones count as identifiers wherever
+they stand.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -12,22 +13,21 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from funnelspark.llm.matches import RUN, located, running, with_value
 from funnelspark.llm.storage import broadcast_if_small, stored
 from funnelspark.sources.tables import read_table
 
-# Rounds of scoring, and what a pattern needs before it may discover identifiers: so many tokens
-# that are seeds or have the least confidence themselves.
-ROUNDS = 3
+# What a pattern needs before it may discover identifiers: so many tokens that are seeds or have the
+# least confidence themselves.
 MIN_SEEDS = 3
 MIN_CONFIDENCE = 0.7
 # Digits that make a token a possible identifier, and how far its context reaches on either side.
 MIN_DIGITS = 6
 CONTEXT_CHARS = 40
 
-_MENTIONS = "array<struct<start:long,end:long,kind:int,text:string,before:string,after:string>>"
 _SPANS = "array<struct<start:long,kind:int,end:long>>"
 
 
@@ -117,52 +117,14 @@ def _patterns(before: Column, match: Column, after: Column) -> Column:
 
 
 def _mentions(text: Column, kind: int, pattern: str, valid: Callable[[Column], Column]) -> Column:
-    """Every valid match of a pattern, with its place in code points and the text around it.
-
-    The pieces between the matches give the places: each match starts where the pieces and
-    matches before it end.
-    """
-    none = F.array().cast(_MENTIONS)
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("before"), none.alias("found"))
-
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.char_length(pair["piece"])
-        end = begin + F.coalesce(F.char_length(pair["match"]), F.lit(0))
-        before = F.right(F.concat(state["before"], pair["piece"]), F.lit(CONTEXT_CHARS))
-        after = F.concat_ws("", *(F.left(pair[c], F.lit(CONTEXT_CHARS)) for c in ("piece2", "match2", "piece3")))
-        mention = F.struct(
-            begin.alias("start"),
-            end.alias("end"),
-            F.lit(kind).alias("kind"),
-            pair["match"].alias("text"),
-            before.alias("before"),
-            F.left(after, F.lit(CONTEXT_CHARS)).alias("after"),
-        )
-        found = F.when(
-            pair["match"].isNotNull() & valid(pair["match"]), F.concat(state["found"], F.array(mention))
-        ).otherwise(state["found"])
-        passed = F.right(F.concat(before, F.coalesce(pair["match"], F.lit(""))), F.lit(CONTEXT_CHARS))
-        return F.struct(end.alias("at"), passed.alias("before"), found.alias("found"))
-
-    def walk(cut: Column) -> Column:
-        def later(part: str, n: int) -> Column:
-            return F.slice(cut[part], n + 1, F.size(cut[part]))
-
-        pairs = F.arrays_zip(
-            cut["pieces"].alias("piece"),
-            cut["matches"].alias("match"),
-            later("pieces", 1).alias("piece2"),
-            later("matches", 1).alias("match2"),
-            later("pieces", 2).alias("piece3"),
-        )
-        return F.aggregate(pairs, start, step, lambda s: s["found"])
-
-    # As the one element of an array, the text is cut only once for all uses of its pieces.
-    cut = F.struct(
-        F.split(text, pattern, -1).alias("pieces"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"),
+    """Every valid match of a pattern, with its place in code points and the text around it."""
+    found = F.filter(located(text, pattern, CONTEXT_CHARS), lambda m: valid(m["text"]))
+    return F.transform(
+        found,
+        lambda m: F.struct(
+            m["start"].alias("start"), F.lit(kind).alias("kind"), *(m[c].alias(c) for c in ("end", "text", "before", "after"))
+        ),
     )
-    return F.when(text.rlike(pattern), F.transform(F.array(cut), walk)[0]).otherwise(none)
 
 
 def _spans(mentions: Column) -> Column:
@@ -171,6 +133,19 @@ def _spans(mentions: Column) -> Column:
     )
 
 
+def _apart_from_known(mentions: DataFrame) -> DataFrame:
+    """The mentions without those possible identifiers that overlap a known entity."""
+    known = F.col("kind") < IDENTIFIER
+    row = Window.partitionBy("row")
+    up = row.orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    down = row.orderBy(F.desc("start"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max(F.when(known, F.col("end"))).over(up) > F.col("start"), F.lit(False))
+    reached = F.coalesce(F.min(F.when(known, F.col("start"))).over(down) < F.col("end"), F.lit(False))
+    return mentions.withColumns({"covered": covered, "reached": reached}).filter(
+        known | ~(F.col("covered") | F.col("reached"))
+    ).drop("covered", "reached")
+
+
 def identifiers(mentions: DataFrame) -> DataFrame:
     """The texts that count as identifiers by their contexts, from rows of pattern, text and kind."""
     edges = stored(
@@ -182,7 +157,7 @@ def identifiers(mentions: DataFrame) -> DataFrame:
         """The confidence of each token that is no seed: that of its best pattern."""
         patterns = (
             scored.groupBy("pattern")
-            .agg(F.avg("score").alias("confidence"), F.count_if(F.col("score") >= MIN_CONFIDENCE).alias("support"))
+            .agg(F.avg("score").alias("confidence"), F.sum("score").alias("support"))
             .filter(F.col("support") >= MIN_SEEDS)
         )
         return (
@@ -193,12 +168,14 @@ def identifiers(mentions: DataFrame) -> DataFrame:
         )
 
     scored = edges.withColumn("score", F.col("seed").cast("double"))
-    for _ in range(ROUNDS):
-        # Seeds keep their full score.
+    accepted, before = 0, None
+    # A reliable token stays so, therefore this ends.
+    while accepted != before:
         scored = edges.join(best_patterns(scored), "text", "left").select(
-            "pattern", "text", "seed", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score")
+            "pattern", "text", "seed", (F.col("seed") | F.coalesce(F.col("best") >= MIN_CONFIDENCE, F.lit(False))).cast("double").alias("score")
         )
         scored = stored(scored, "scored-graph")
+        accepted, before = scored.filter("score = 1").count(), accepted
     return best_patterns(scored).filter(F.col("best") >= MIN_CONFIDENCE).select("text")
 
 
@@ -214,17 +191,12 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
     known = F.concat(*(_mentions(whole, i, k.pattern, k.valid) for i, k in enumerate(KINDS)))
     tokens = _mentions(whole, IDENTIFIER, _TOKEN, _may_identify)
-    found = docs.select(row, known.alias("known"), tokens.alias("tokens")).select(
-        "doc",
-        F.monotonically_increasing_id().alias("row"),
-        "known",
-        F.filter(
-            "tokens",
-            lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])),
-        ).alias("tokens"),
+    found = stored(
+        docs.select(row, F.monotonically_increasing_id().alias("row"), known.alias("known"), tokens.alias("tokens")),
+        "mentions",
     )
-    found = stored(found, "mentions")
     mentions = found.select("row", F.explode(F.concat("known", "tokens")).alias("m")).select("row", "m.*")
+    mentions = stored(_apart_from_known(mentions), "separate-mentions")
     contexts = mentions.select(
         "text", "kind", F.explode(_patterns(F.col("before"), F.col("text"), F.col("after"))).alias("pattern")
     )
@@ -264,32 +236,56 @@ def _count(kind: int) -> Column:
     return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
 
 
-def redact(docs: DataFrame, text: str = "text", length: str = "n_chars") -> DataFrame:
-    """The documents with every piece of personal data replaced by its kind, such as <email>.
+def _without(text: Column, spans: Column) -> Column:
+    """The text with the kind of each span in its place; overlapping spans are replaced as one.
 
-    Overlapping spans are replaced as one.  Other columns stay, except that a column ``length``
-    that holds a text's number of characters follows the text.
+    Spans are sorted by start.  They are cut out in runs, as finding a place takes longer the farther
+    into a text it lies.
     """
-    found = personal_data(docs, text)
-    whole = F.col(f"doc.{text}")
     names = F.array(*map(F.lit, NAMES))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(whole, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        mark = F.concat(F.lit("<"), F.get(names, span["kind"]), F.lit(">"))
-        return F.when(
-            span["start"] >= state["at"],
-            F.struct(span["end"].alias("at"), F.concat(state["parts"], F.array(before, mark)).alias("parts")),
-        ).otherwise(
-            F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["parts"].alias("parts"))
-        )
 
-    def finish(state: Column) -> Column:
-        rest = F.substring(whole, (state["at"] + 1).cast("int"), F.char_length(whole))
-        return F.concat(F.array_join(state["parts"], ""), rest)
+    def cut(text: Column, begin: Column, end: Column) -> Column:
+        return F.substring(text, (begin + 1).cast("int"), (end - begin).cast("int"))
 
-    clean = F.when(F.size("spans") == 0, whole).otherwise(F.aggregate("spans", start, step, finish))
+    def replaced(x: Column) -> Column:
+        # How far the spans before each span reach, and at the end, how far all do.
+        zero = F.array(F.lit(0).cast("long"))
+        size = F.size(x["spans"])
+        steps = F.arrays_zip(x["spans"].alias("span"), F.slice(F.concat(zero, x["reach"]), 1, size).alias("from"))
+
+        def run(i: Column) -> Column:
+            own = F.struct(F.slice(steps, i * RUN + 1, RUN).alias("steps"))
+
+            def with_text(own: Column) -> Column:
+                base, last = own["steps"][0]["from"], F.get(own["steps"], F.size(own["steps"]) - 1)["span"]["start"]
+                near = F.struct(base.alias("base"), cut(text, base, F.greatest(last, base)).alias("text"))
+                return with_value(near, lambda near: F.array_join(F.transform(own["steps"], lambda s: mark(s, near)), ""))
+
+            return with_value(own, with_text)
+
+        def mark(s: Column, near: Column) -> Column:
+            before = cut(near["text"], s["from"] - near["base"], s["span"]["start"] - near["base"])
+            kind = F.concat(before, F.lit("<"), F.get(names, s["span"]["kind"]), F.lit(">"))
+            return F.when(s["span"]["start"] >= s["from"], kind).otherwise("")
+
+        runs = F.transform(F.sequence(F.lit(0), F.floor((size - 1) / RUN).cast("int")), run)
+        rest = cut(text, F.get(x["reach"], size - 1), F.char_length(text).cast("long"))
+        return F.concat(F.array_join(runs, ""), rest)
+
+    reach = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    return F.when(F.size(spans) == 0, text).otherwise(
+        with_value(F.struct(spans.alias("spans"), reach.alias("reach")), replaced)
+    )
+
+
+def redact(docs: DataFrame, text: str = "text", length: str = "n_chars") -> DataFrame:
+    """The documents with every piece of personal data replaced by its kind, such as <email>.
+
+    Overlapping spans are replaced as one.  A null text stays null.  Other columns stay, except that a
+    column ``length`` that holds a text's number of characters follows the text.
+    """
+    found = personal_data(docs, text)
+    clean = _without(F.col(f"doc.`{text}`"), F.col("spans"))
     columns = []
     for field in docs.schema:
         value = F.col(f"doc.`{field.name}`")

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from funnelspark.llm import divergence
-from rows import SCHEMA, WORDS
+from tests.llm.rows import SCHEMA, WORDS
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 

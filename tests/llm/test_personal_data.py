@@ -130,3 +130,30 @@ def test_stored_documents(spark, sf001):
         named = ",".join(f"{personal_data.NAMES[k]}:{a}:{b}" for a, k, b in spans)
         assert r.base_sha256 == hashlib.sha256(named.encode()).hexdigest()
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == i for _, k, _ in spans) for i in range(4)]
+
+
+def test_identifiers_are_found_any_number_of_steps_from_a_known_form(spark):
+    # Each context shares most of its tokens with the one before.  All are made up for the test.
+    contexts = ["please write to {} for help", "membership of {} has ended", "the locker {} stays shut",
+                "our parcel {} went missing", "his badge {} was found"]
+    rows = [contexts[0].format(f"q{i}@x.test") for i in range(200)]
+    for step, n in enumerate([80, 34, 14, 6, 2]):
+        shared = [f"KD-{i}-{step}84210" for i in range(n)]
+        rows += [c.format(token) for c in contexts[step : step + 2] for token in shared]
+    clean = {r.doc_id: r.text for r in personal_data.redact(documents(spark, rows)).collect()}
+    assert all("KD-" not in text for text in clean.values())
+
+
+def test_many_matches_in_one_text(spark):
+    pick = random.Random(6)
+    kinds = ["10.{0}.{1}.7", "a{0}@x{1}.test", "+4420{0:04}{1:04}", "4111111111111111", "é{0}"]
+    text = " ".join(pick.choice(kinds).format(pick.randrange(250), pick.randrange(250)) for _ in range(30_000))
+    docs = documents(spark, [text])
+    row = personal_data.personal_data(docs).first()
+    assert [tuple(s) for s in row.known] == plain_spans(text)
+    at, parts = 0, []
+    for start, kind, end in row.spans:
+        if start >= at:
+            parts += [text[at:start], f"<{personal_data.NAMES[kind]}>"]
+        at = max(at, end)
+    assert personal_data.redact(docs).first().text == "".join(parts) + text[at:]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ from funnelspark.sources.tables import read_table
 # Payloads of at least so many bytes are stored once; smaller ones aren't worth a revisit record.
 REVISIT_BYTES = 1000
 SPLIT_BYTES = 64 << 20
+MOST_TASKS = 100_000
 _READ_BYTES = 1 << 20
 _SIGNATURE = b"\x1f\x8b\x08"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -162,6 +164,11 @@ class ArchiveRange:
             yield data
 
 
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The store and the path that a URI names; Spark's usual name for S3 is s3a."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def write_archives(
     pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html"
 ) -> DataFrame:
@@ -187,6 +194,8 @@ def write_archives(
         .filter("n > 1")
         .select("digest", "original")
     )
+    # Without a digest, rows are dealt by their own values instead of all to one task.
+    rows = rows.withColumn("digest", F.coalesce("digest", F.xxhash64("id", "url").cast("string")))
     linked = rows.join(originals, "digest", "left").select(
         F.col("id").cast("string").alias("id"),
         "url",
@@ -195,7 +204,7 @@ def write_archives(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _file_system(folder)
         store.create_dir(root, recursive=True)
         name = f"pages-{uuid.uuid4().hex}.warc.gz"
         size = 0
@@ -212,8 +221,10 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
     """The page records of archives, given as rows of path and n_bytes; see ``RECORDS``.
 
     payload_bytes and payload_digest (SHA-1, hexadecimal) are those of the full payload, also for
-    revisits, whose payload is null.  Each task reads one byte range of ``split_bytes``.
+    revisits, whose payload is null.  Byte ranges of ``split_bytes`` are dealt to as many tasks, or to
+    ``MOST_TASKS`` if there are more.
     """
+    ranges = archives.agg(F.sum(F.ceil(F.col("n_bytes") / split_bytes))).first()[0] or 1
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_bytes") - 1, F.lit(split_bytes)))
     splits = archives.filter("n_bytes > 0").select("path", "n_bytes", start.alias("start"))
 
@@ -226,7 +237,7 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
 
         for batch in batches:
             for split in batch.to_pylist():
-                store, path = fs.FileSystem.from_uri(split["path"])
+                store, path = _file_system(split["path"])
                 end = min(split["start"] + split_bytes, split["n_bytes"])
                 rows, size = [], 0
                 with store.open_input_file(path) as file:
@@ -240,7 +251,8 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
                 if rows:
                     yield table(rows)
 
-    return splits.repartition("path", "start").mapInArrow(read, RECORDS)
+    # Spark would join partitions of so few bytes if it were free to choose their number.
+    return splits.repartition(min(int(ranges), MOST_TASKS)).mapInArrow(read, RECORDS)
 
 
 def archive_pages_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 
 import pyarrow as pa
 import pytest
@@ -74,3 +75,13 @@ def test_empty_table(spark, tmp_path):
 def test_stored_pages(spark, sf0001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf0001}/pages.parquet").select("page_id", "url", "html").collect()]
     assert {tuple(r) for r in warc.archive_pages_job(spark, sf0001).collect()} == plain_records(rows)
+
+
+def test_splits_are_read_by_many_tasks(spark, tmp_path):
+    # Records of several megabytes that don't compress, made up for the test.
+    rows = [(i, None, random.Random(i).randbytes(1_500_000).hex()) for i in range(8)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
+    found = warc.read_archives(warc.write_archives(table, str(tmp_path)), 1 << 20)
+    found = found.withColumn("task", F.spark_partition_id()).collect()
+    assert {(int(r.page_id), r.payload.decode()) for r in found} == {(i, t) for i, _, t in rows}
+    assert len({r.task for r in found}) > 3

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,15 +19,15 @@ from pyspark.sql import types as T
 from funnelspark.llm.columns import per_text
 from funnelspark.llm.recurrent import sigmoid
 from funnelspark.llm.samples import fold, labelled_sample
+from funnelspark.llm.storage import broadcast_if_small, stored
 from funnelspark.sources.tables import read_table
 
-# The classifiers are fitted on at most so many labelled documents of each label, and as many
-# unlabelled ones as both labels together.
+# The classifiers are fitted on at most so many labelled documents of each label.  In each round, they
+# also learn so many of each label that the other view guessed and was sure of.
 SAMPLE_PER_LABEL = 2000
+GUESSES_PER_LABEL = 200
 HELD_OUT_FOLDS = 5
 ROUNDS = 4
-# In each round a view may label this share of the unlabelled documents, if it is this sure.
-ROUND_SHARE = 0.1
 SURE = 0.95
 TEXT_FEATURES = 2048
 PAGE_FEATURES = 1024
@@ -65,41 +65,43 @@ def fit_weights(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float
     return w
 
 
+Example = tuple[tuple[np.ndarray, np.ndarray], int]
+"""The features of a document in both views, and its label."""
+
+
 class QualityModel:
     """Both views' weights with their calibration, and the usual log-odds of good quality."""
 
-    def __init__(self, labelled: list[tuple], unlabelled: list[tuple]):
-        """Rows hold the text, its metadata values, and for ``labelled`` the label."""
-        y = np.array([row[-1] for row in labelled], np.float32)
+    def __init__(
+        self, labelled: list[Example], surest: Callable[[QualityModel, int], list[tuple[int, Example]]]
+    ):
+        """Fit the views in rounds.
+
+        ``surest`` takes the model so far and the round, and returns unlabelled documents that a view is
+        sure of: the view, and the document with the label it gives.
+        """
+        y = np.array([label for _, label in labelled], np.float32)
         self.views: list[tuple[np.ndarray, float, float]] = []
         self.prior = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
         if min(np.bincount(y.astype(int), minlength=2)) < 4:
             return
-        known = [np.stack([f(row[i]) for row in labelled]) for i, f in enumerate((text_features, page_features))]
-        pool = [
-            np.stack([f(row[i]) for row in unlabelled]) if unlabelled else known[i][:0]
-            for i, f in enumerate((text_features, page_features))
-        ]
         # One labelled document in four only calibrates.
-        held = np.array([zlib.crc32(row[0]) % 4 == 0 for row in labelled])
+        held = np.array([zlib.crc32(features[0].tobytes()) % 4 == 0 for features, _ in labelled])
         if min(np.bincount(y[held].astype(int), minlength=2)) < 1:
             return
-        guessed: list[dict[int, int]] = [{}, {}]
-        for _ in range(ROUNDS + 1):
-            fitted = [self._fit(known[v], y, held, pool[v], guessed[v]) for v in (0, 1)]
-            for v, (weights, slope, shift) in enumerate(fitted):
-                chance = sigmoid(slope * (pool[v] @ weights) + shift)
-                for label, sure in ((1, chance), (0, 1 - chance)):
-                    best = np.argsort(-sure, kind="stable")[: int(ROUND_SHARE / 2 * len(sure))]
-                    for i in best[sure[best] >= SURE].tolist():
-                        guessed[1 - v].setdefault(i, label)
-        self.views = fitted
+        known = [np.stack([features[v] for features, _ in labelled]) for v in (0, 1)]
+        guessed: list[list[tuple[np.ndarray, int]]] = [[], []]
+        self.views = [self._fit(known[v], y, held, guessed[v]) for v in (0, 1)]
+        for n in range(ROUNDS):
+            for view, (features, label) in surest(self, n):
+                guessed[1 - view].append((features[1 - view], label))
+            self.views = [self._fit(known[v], y, held, guessed[v]) for v in (0, 1)]
 
     @staticmethod
-    def _fit(x: np.ndarray, y: np.ndarray, held: np.ndarray, pool: np.ndarray, guessed: dict[int, int]) -> tuple:
+    def _fit(x: np.ndarray, y: np.ndarray, held: np.ndarray, guessed: list[tuple[np.ndarray, int]]) -> tuple:
         """A view's weights from labels and the other view's guesses, and its calibration."""
-        rows = np.concatenate([x[~held], pool[list(guessed)]])
-        labels = np.concatenate([y[~held], np.array(list(guessed.values()), np.float32)])
+        rows = np.concatenate([x[~held], *(features[None] for features, _ in guessed)])
+        labels = np.concatenate([y[~held], np.array([label for _, label in guessed], np.float32)])
         weight = np.concatenate([np.ones((~held).sum()), np.full(len(guessed), 0.25)])
         weights = fit_weights(rows, labels, weight)
         score = x[held] @ weights
@@ -121,6 +123,18 @@ def _metadata(docs: DataFrame, columns: Sequence[str]) -> Column:
     return F.array(*((F.col(c) if c in docs.columns else F.lit(None)).cast("string") for c in columns))
 
 
+def _packed(rows: list[bytes | None]) -> list[bytes]:
+    """The features of documents given as JSON of text and metadata, compressed."""
+    parsed = [json.loads(row or b"{}") for row in rows]
+    features = [(text_features((r.get("t") or "").encode()), page_features(r["m"])) for r in parsed]
+    return [zlib.compress(np.concatenate(both).tobytes(), 1) for both in features]
+
+
+def _unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    both = np.frombuffer(zlib.decompress(data), np.float32)
+    return both[: TEXT_FEATURES + 1], both[TEXT_FEATURES + 1 :]
+
+
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -129,21 +143,45 @@ def fit_quality(
     text: str = "text",
     metadata: Sequence[str] = METADATA,
 ) -> QualityModel:
-    """Fit on a bounded sample: labelled documents outside the held-out fold, and unlabelled ones."""
+    """Fit on a bounded sample of labelled documents outside the held-out fold, and on guesses.
+
+    In every round both views score all unlabelled documents.  Of those that a view is sure of, a
+    bounded sample of either label is learned by the other.  Only features reach the driver.
+    """
     row = F.to_json(F.struct(F.col(text).cast("string").alias("t"), _metadata(docs, metadata).alias("m")))
-    docs = docs.select(key, row.alias("row"))
+    rows = docs.select(key, row.alias("row"))
     known = labels.filter(F.col(label).isin(0, 1)).select(key, label)
-    unknown = docs.select(key).join(known, key, "left_anti").withColumn(label, F.lit(0))
 
-    def collect(chosen: DataFrame, per_label: int) -> list[tuple]:
-        found = labelled_sample(docs, chosen, key, label, "row", per_label).toArrow()
-        rows = sorted(zip(found.column("text").to_pylist(), found.column("label").to_pylist()))
-        parsed = ((json.loads(r), y) for r, y in dict(rows).items())
-        return [((r.get("t") or "").encode(), r["m"], y) for r, y in parsed]
+    def sample(chosen: DataFrame, per_label: int, draw: str = "") -> list[tuple]:
+        found = labelled_sample(rows, chosen, key, label, "row", per_label, draw)
+        found = found.select(per_text("text", T.BinaryType(), _packed).alias("features"), "label").toArrow()
+        pairs = zip(found.column("features").to_pylist(), found.column("label").to_pylist())
+        return [(_unpacked(data), y) for data, y in sorted(set(pairs))]
+
+    def surest(model: QualityModel, n: int) -> list[tuple[int, Example]]:
+        unknown = docs.join(broadcast_if_small(known.select(key)), key, "left_anti")
+        odds = _evidence(unknown, model, text, metadata)
+        chance = [1 / (1 + F.exp(-(F.lit(model.prior) + view))) for view in odds]
+        guesses = [
+            F.when(c >= SURE, 2 * view + 1).when(c <= 1 - SURE, 2 * view) for view, c in enumerate(chance)
+        ]
+        sure = unknown.select(key, F.explode(F.array_compact(F.array(*guesses))).alias(label))
+        found = sample(stored(sure, "sure-labels"), GUESSES_PER_LABEL, f"round {n}")
+        return [(y // 2, (features, y % 2)) for features, y in found]
+
+    return QualityModel(sample(known.filter(fold(key, HELD_OUT_FOLDS) != 0), SAMPLE_PER_LABEL), surest)
+
 
-    return QualityModel(
-        collect(known.filter(fold(key, HELD_OUT_FOLDS) != 0), SAMPLE_PER_LABEL), collect(unknown, 2 * SAMPLE_PER_LABEL)
+def _evidence(docs: DataFrame, model: QualityModel, text: str, metadata: Sequence[str]) -> tuple[Column, Column]:
+    """What the text and the metadata of each document add to the log-odds of good quality."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    by_text = per_text(text, T.DoubleType(), lambda texts: [shared.value.evidence(0, text_features(t)) for t in texts])
+    by_page = per_text(
+        F.to_json(_metadata(docs, metadata)),
+        T.DoubleType(),
+        lambda pages: [shared.value.evidence(1, page_features(json.loads(p))) for p in pages],
     )
+    return by_text, by_page
 
 
 def score_quality(
@@ -155,14 +193,8 @@ def score_quality(
     labels to learn from, every score is the usual share of good documents.  Repeated rows each
     give a row.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
-    by_text = per_text(text, T.DoubleType(), lambda texts: [shared.value.evidence(0, text_features(t)) for t in texts])
-    by_page = per_text(
-        F.to_json(_metadata(docs, metadata)),
-        T.DoubleType(),
-        lambda pages: [shared.value.evidence(1, page_features(json.loads(p))) for p in pages],
-    )
+    by_text, by_page = _evidence(docs, model, text, metadata)
     odds = F.lit(model.prior) + by_text + by_page
     return docs.select(row, (1 / (1 + F.exp(-odds))).alias("score"))
 

@@ -7,19 +7,35 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from funnelspark.llm import quality
-from tests.llm.rows import ODD_TEXTS, documents, sentence
+from tests.llm.rows import ODD_TEXTS, SCHEMA, documents, sentence
 
 
-def test_both_views_carry_evidence():
+def test_both_views_carry_evidence(spark):
     # Bad pages are shouted, or come from a bad source; either view alone sees half of it.
     rows = []
-    for i in range(600):
+    for i in range(900):
         good = i % 3 > 0
         text = sentence(i, 30)
-        rows.append(((text if good or i % 2 else text.upper()).encode(), ["en", "web" if good or i % 2 == 0 else "spam"], int(good)))
-    model = quality.QualityModel(rows[:300], rows[300:450])
-    odds = np.array([model.prior + model.evidence(0, quality.text_features(t)) + model.evidence(1, quality.page_features(m)) for t, m, _ in rows[450:]])
-    assert ((odds > 0) == np.array([y for *_, y in rows[450:]])).mean() > 0.95
+        rows.append((i, text if good or i % 2 else text.upper(), "en", "web" if good or i % 2 == 0 else "spam", None))
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(300)], "doc_id long, quality int")
+    rounds = []
+    fit = quality.labelled_sample
+
+    def watched(*arguments):
+        rounds.append(arguments[1].count())
+        return fit(*arguments)
+
+    quality.labelled_sample = watched
+    try:
+        model = quality.fit_quality(docs, labels)
+    finally:
+        quality.labelled_sample = fit
+    # In every round the views label some of the other 600.
+    assert len(rounds) == quality.ROUNDS + 1 and min(rounds[1:]) > 50
+    found = quality.score_quality(docs, model).collect()
+    right = [(r.score >= 0.5) == (r.doc.doc_id % 3 > 0) for r in found if r.doc.doc_id >= 300]
+    assert len(right) == 600 and np.mean(right) > 0.95
 
 
 def test_stored_documents_quality(spark, data_root):

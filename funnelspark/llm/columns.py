@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 # Texts are handed to Python functions in groups of about this many bytes, so that the memory a
 # function needs does not depend on how many rows Spark puts in a batch.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 2 << 20
 
 
 def byte_groups(texts: pa.Array, limit: int = GROUP_BYTES) -> Iterator[list[bytes | None]]:

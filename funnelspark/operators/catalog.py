@@ -106,20 +106,41 @@ def _keyed_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def latest_settings(changes: DataFrame) -> DataFrame:
-    """The current value of every setting key, folded from the change log.
+SETTING = ["entity", "workspace_id", "user_id", "file_type"]
+
+
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The latest valid change of every setting key, by changed_at and then change_id.
 
-    The latest valid change per key wins (by changed_at, then change_id); a delete
-    removes the key.  Folding is a max-aggregation per key, so bursts of changes to one
-    key are combined map-side.
+    Deletions are kept, as a save that arrives later may be older than one.  Folding is a
+    max-aggregation per key, so bursts of changes to one key are combined map-side.
     """
-    keyed = _keyed_changes(changes).filter("valid")
-    keys = ["entity", "workspace_id", "user_id", "file_type"]
-    latest = keyed.groupBy(*keys).agg(
+    return _latest(_keyed_changes(changes).filter("valid"))
+
+
+def _latest(keyed: DataFrame) -> DataFrame:
+    latest = keyed.groupBy(*SETTING).agg(
         F.max(F.struct("changed_at", "change_id", "op", "payload")).alias("b"))
-    return latest.filter(F.col("b.op") != "delete").select(
-        *keys, F.col("b.change_id").alias("change_id"), F.col("b.payload").alias("payload"),
-        F.col("b.changed_at").cast("timestamp").alias("changed_at"))
+    return latest.select(*SETTING, "b.change_id", "b.op", "b.payload", "b.changed_at")
+
+
+def merge_settings(last: DataFrame, changes: DataFrame) -> DataFrame:
+    """The last change of every key after a further batch: inserts, updates and deletions.
+
+    ``last`` comes from :func:`last_changes` or an earlier merge.  Whatever the order of batches, the
+    result is that of the whole log.
+    """
+    return _latest(last.unionByName(last_changes(changes)))
+
+
+def current_settings(last: DataFrame) -> DataFrame:
+    """The settings that are in force after the last changes."""
+    return last.filter(F.col("op") != "delete").select(*SETTING, "change_id", "payload", "changed_at")
+
+
+def latest_settings(changes: DataFrame) -> DataFrame:
+    """The current value of every setting key, folded from the change log."""
+    return current_settings(last_changes(changes))
 
 
 def invalid_setting_changes(changes: DataFrame) -> DataFrame:
@@ -129,27 +150,6 @@ def invalid_setting_changes(changes: DataFrame) -> DataFrame:
         F.lit("payload is not a complete JSON object").alias("reason"))
 
 
-def merge_settings(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """New current-settings table: ``current`` updated by a batch of ``changes``.
-
-    Keys untouched by the batch keep their row; touched keys take the batch's latest
-    change when it is newer than the stored one (inserting, updating, or removing on a
-    delete).  Deleted keys leave no row behind, so a save older than an earlier-merged
-    delete of the same key, arriving in a later batch, is inserted; refold the whole log
-    with :func:`latest_settings` when batches can arrive that far out of order.
-    """
-    keys = ["entity", "workspace_id", "user_id", "file_type"]
-    keyed = _keyed_changes(changes).filter("valid")
-    batch = keyed.groupBy(*keys).agg(
-        F.max(F.struct("changed_at", "change_id", "op", "payload")).alias("b"))
-    stored = current.select(*keys, F.struct("changed_at", "change_id", F.lit("save").alias("op"),
-                                            "payload").alias("b"))
-    merged = stored.unionByName(batch).groupBy(*keys).agg(F.max("b").alias("b"))
-    return merged.filter(F.col("b.op") != "delete").select(
-        *keys, F.col("b.change_id").alias("change_id"), F.col("b.payload").alias("payload"),
-        F.col("b.changed_at").cast("timestamp").alias("changed_at"))
-
-
 PURGED_TABLES = ["workspace_members", "upload_log", "setting_changes"]
 KEPT_TABLES = ["activity_log"]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from funnelspark.functions.ranking import top_k
@@ -56,15 +57,29 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 def test_merging_change_batches_equals_folding_the_whole_log(spark, sf001):
     from pyspark.sql import functions as F
 
-    from funnelspark.operators.catalog import latest_settings, merge_settings
+    from funnelspark.operators.catalog import (
+        current_settings, last_changes, latest_settings, merge_settings)
 
     changes = spark.read.parquet(f"{sf001}/setting_changes.parquet")
-    cut = changes.agg(F.percentile_approx("change_id", 0.5)).collect()[0][0]
-    first = changes.filter(F.col("change_id") <= cut)
-    second = changes.filter(F.col("change_id") > cut)
-    merged = merge_settings(latest_settings(first), second)
-    assert sorted(tuple(r) for r in merged.collect()) == sorted(
-        tuple(r) for r in latest_settings(changes).collect())
+    want = sorted(tuple(r) for r in latest_settings(changes).collect())
+    for order in ((0, 1, 2), (2, 0, 1)):
+        first, second, third = (changes.filter(F.col("change_id") % 3 == part) for part in order)
+        merged = current_settings(merge_settings(merge_settings(last_changes(first), second), third))
+        assert sorted(tuple(r) for r in merged.collect()) == want
+
+
+def test_a_late_save_does_not_undo_a_newer_deletion(spark):
+    from funnelspark.operators.catalog import current_settings, last_changes, merge_settings
+
+    schema = ("change_id long, entity string, workspace_id long, user_id long, file_type string, op string, "
+              "payload string, changed_at timestamp")
+    at = [dt.datetime(2026, 1, day) for day in (1, 2, 3)]
+    save, delete, again = (
+        spark.createDataFrame([(i, "column_mapping", 1, None, "buyers", op, payload, time)], schema)
+        for i, op, payload, time in ((1, "save", "{}", at[0]), (2, "delete", None, at[1]), (3, "save", "{}", at[2])))
+    deleted = merge_settings(last_changes(delete), save)
+    assert current_settings(deleted).count() == 0
+    assert [r.change_id for r in current_settings(merge_settings(deleted, again)).collect()] == [3]
 
 
 def test_no_python_and_no_global_windows_in_table_jobs(spark, sf0001):

@@ -8,6 +8,9 @@ task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +18,23 @@ from funnelspark.functions.amounts import with_amount
 from funnelspark.functions.ranking import exact_quantiles, number_all, ranked_counts, top_k
 from funnelspark.functions.text import shorten_label
 from funnelspark.operators.kpis import BUYERS_PARSED_CTE
+from funnelspark.operators.profile import (
+    DEFAULT_ROLES,
+    counts_of_cells,
+    dataset_rows,
+    resolve_roles,
+    traits_from_values,
+)
 from funnelspark.operators.timeseries import activity_over_time
-from funnelspark.sources.tables import buyer_rows, export_columns, visitor_rows
+from funnelspark.session import checkpoint_dir
+from funnelspark.sources.tables import (
+    BUYERS,
+    VISITORS,
+    buyer_rows,
+    export_columns,
+    long_cells,
+    visitor_rows,
+)
 
 TOP_CHANNELS = 15
 TOP_SEGMENTS = 15
@@ -60,21 +78,22 @@ def segment_conversions(buyers: DataFrame, segment: str = "campaign",
     return ranked.select("upload_id", "rank", "segment_value", "conversions")
 
 
-def _box_tail(rows: DataFrame, quartiles: DataFrame) -> DataFrame:
-    """Whiskers and outlier counts given the quartiles of each (upload_id, channel)."""
+def _box_tail(rows: DataFrame, quartiles: DataFrame,
+              keys: Sequence[str] = ("upload_id", "channel")) -> DataFrame:
+    """Whiskers and outlier counts given the quartiles of each group."""
+    keys = list(keys)
     q = quartiles.withColumn("iqr", F.col("q3") - F.col("q1"))
     q = q.withColumn("lo_fence", F.col("q1") - WHISKER_IQR * F.col("iqr")).withColumn(
         "hi_fence", F.col("q3") + WHISKER_IQR * F.col("iqr")
     )
     a = F.col("amount")
-    tails = rows.join(q.select("upload_id", "channel", "lo_fence", "hi_fence"),
-                      ["upload_id", "channel"]).groupBy("upload_id", "channel").agg(
+    tails = rows.join(q.select(*keys, "lo_fence", "hi_fence"), keys).groupBy(*keys).agg(
         F.min(F.when(a >= F.col("lo_fence"), a)).alias("whisker_low"),
         F.max(F.when(a <= F.col("hi_fence"), a)).alias("whisker_high"),
         F.count_if((a < F.col("lo_fence")) | (a > F.col("hi_fence"))).alias("outliers"),
     )
-    return q.join(tails, ["upload_id", "channel"]).select(
-        "upload_id", "channel", "n", "q1", "median", "q3", "iqr", "whisker_low",
+    return q.join(tails, keys).select(
+        *keys, "n", "q1", "median", "q3", "iqr", "whisker_low",
         "whisker_high", "outliers",
     )
 
@@ -104,6 +123,50 @@ def approx_segment_box_stats(buyers: DataFrame) -> DataFrame:
     return _box_tail(rows, quartiles)
 
 
+def _chosen_column(rows: DataFrame, kind: str, wanted: str, out: str) -> tuple[list[str], DataFrame]:
+    """The columns that ``wanted`` can stand for, and upload_id, ``out``: the one each dataset uses.
+
+    ``wanted`` is a column, or else a role.  Only columns whose names fit the role are profiled.
+    """
+    columns = export_columns(rows)
+    if wanted in columns:
+        return [wanted], rows.select("upload_id").distinct().withColumn(out, F.lit(wanted))
+    aliases = DEFAULT_ROLES.get(wanted, [])
+    fitting = [c for c in columns if any(a in c.lower() for a in aliases)]
+    if not fitting:
+        return [], rows.select("upload_id", F.lit(None).cast("string").alias(out)).limit(0)
+    traits = traits_from_values(counts_of_cells(long_cells(rows, kind, fitting)),
+                                dataset_rows(rows, kind))
+    return fitting, resolve_roles(traits, {wanted: aliases}).filter(
+        F.col("column_name").isNotNull()).select("upload_id", F.col("column_name").alias(out))
+
+
+def segment_value_box_stats(tables: dict[str, DataFrame], segment: str = "age",
+                            value: str = "revenue") -> DataFrame:
+    """Exact box statistics of any value column per value of any segment column, per dataset.
+
+    ``tables`` maps a kind to its rows.  ``segment`` and ``value`` name a column, or else a role that
+    stands for the column which plays it in each dataset; a dataset without either has no rows.
+    """
+    def cells(kind: str, rows: DataFrame) -> DataFrame:
+        read = {}
+        for name, wanted in (("segment", segment), ("value", value)):
+            columns, chosen = _chosen_column(rows, kind, wanted, f"{name}_column")
+            rows = rows.join(chosen, "upload_id")
+            read[name] = F.coalesce(F.lit(None).cast("string"), *(
+                F.when(F.col(f"{name}_column") == c, F.col(c)) for c in columns))
+        return rows.select(F.lit(kind).alias("file_type"), "upload_id", "segment_column", "value_column",
+                           read["segment"].alias("segment_value"), read["value"].alias("value"))
+
+    keys = ["file_type", "upload_id", "segment_column", "value_column", "segment_value"]
+    rows = reduce(DataFrame.union, (cells(kind, rows) for kind, rows in tables.items()))
+    # Choosing the columns and reading the amounts happens once, not in each step below.
+    checkpoint_dir(rows.sparkSession)
+    rows = with_amount(rows.filter(F.col("segment_value").isNotNull()).checkpoint(), "value").select(
+        *keys, "amount").checkpoint()
+    return _box_tail(rows, exact_quantiles(rows, keys, "amount", BOX_PROBS), keys)
+
+
 # Visitor chart dimensions and how many ranks each keeps (None keeps all).
 VISITOR_DIMENSIONS = {"gender": None, "age_range": None, "income_range": 10,
                       "personal_state": 15}
@@ -303,6 +366,12 @@ def segment_box_stats_job(spark: SparkSession, base_dir: str):
     return segment_box_stats(buyer_rows(spark, base_dir))
 
 
+def segment_value_box_stats_job(spark: SparkSession, base_dir: str, segment: str = "age",
+                                value: str = "revenue") -> DataFrame:
+    return segment_value_box_stats({BUYERS: buyer_rows(spark, base_dir),
+                                    VISITORS: visitor_rows(spark, base_dir)}, segment, value)
+
+
 def approx_segment_box_stats_job(spark: SparkSession, base_dir: str):
     return approx_segment_box_stats(buyer_rows(spark, base_dir))
 

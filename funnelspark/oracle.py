@@ -7,6 +7,7 @@ run both on the same tables and compare.
 
 from funnelspark.plans import dashboard
 from funnelspark.operators import (
+    audience,
     catalog,
     cleaning,
     datasets,
@@ -76,5 +77,7 @@ REFERENCE_SQL = {
     "conversion_rate": (datasets.conversion_rate_job, datasets.CONVERSION_RATE_SQL),
     "visitors_vs_buyers_daily": (datasets.visitors_vs_buyers_daily_job, datasets.VISITORS_VS_BUYERS_DAILY_SQL),
     "dataset_status": (datasets.dataset_status_job, datasets.DATASET_STATUS_SQL),
+    "audience_index": (audience.audience_index_job, audience.AUDIENCE_INDEX_SQL),
+    "table_view": (preview.table_view_job, preview.TABLE_VIEW_SQL),
     "preview_page": (preview.preview_page_job, preview.PREVIEW_PAGE_SQL),
 }

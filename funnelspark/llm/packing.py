@@ -8,7 +8,7 @@ picks those that fill it closest to capacity.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from funnelspark.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
-# Tokens that wait for a sequence in one task before those that fill sequences exactly leave.
+# Tokens that may wait for a sequence in one task.
 WAITING_TOKENS = 4_000_000
 
 
@@ -89,19 +89,42 @@ class _Packer:
             offset += length
         self.sequence += 1
 
-    def fill(self) -> None:
-        """Pack sequences that waiting pieces fill exactly, until there are no more."""
+    def fill(self, bound: int = WAITING_TOKENS) -> None:
+        """Pack sequences that waiting pieces fill exactly, until there are no more.
+
+        While more than ``bound`` tokens wait, the fullest window is closed with a cut piece as well.
+        """
         while self.tokens >= self.capacity:
             chosen = fullest_window(self.counts, self.capacity)
-            if sum(n * k for n, k in chosen.items()) < self.capacity:
+            slack = self.capacity - sum(n * k for n, k in chosen.items())
+            if slack and self.tokens <= bound:
                 return
-            for _ in range(min(self.counts[n] // k for n, k in chosen.items())):
-                self._place([self.waiting[n].pop() for n, k in chosen.items() for _ in range(k)])
+            for _ in range(1 if slack else min(self.counts[n] // k for n, k in chosen.items())):
+                pieces = [self.waiting[n].pop() for n, k in chosen.items() for _ in range(k)]
+                if slack:
+                    self._forget_used(chosen)
+                    pieces.append(self._cut_longest(slack))
+                self._place(pieces)
                 self.tokens -= self.capacity
-            for n in chosen:
-                self.counts[n] = len(self.waiting[n])
-                if not self.counts[n]:
-                    del self.waiting[n], self.counts[n]
+            self._forget_used(chosen)
+
+    def _forget_used(self, lengths: Iterable[int]) -> None:
+        """Bring the counts of these lengths up to date with the pieces that still wait."""
+        for n in lengths:
+            self.counts[n] = len(self.waiting[n])
+            if not self.counts[n]:
+                del self.waiting[n], self.counts[n]
+
+    def _cut_longest(self, length: int) -> tuple:
+        """The first ``length`` tokens of a longest waiting piece; the rest of it waits on.
+
+        Any piece no longer than the slack of a fullest window would be in it, so this one is longer.
+        """
+        longest = max(self.counts)
+        key, start, data, total = self.waiting[longest].pop()
+        self.waiting[longest - length].append((key, start + length, data[4 * length :], total))
+        self._forget_used((longest, longest - length))
+        return key, start, data[: 4 * length], total
 
     def finish(self) -> None:
         """Pack the last pieces: cut them at the capacity, then at shrinking powers of two."""

@@ -92,3 +92,23 @@ def test_packing_round_trip(spark, vocabulary, capacity):
 
 def test_packing_of_an_empty_table(spark, vocabulary):
     assert packing.pack_documents(documents(spark, ["a"]).limit(0), vocabulary).count() == 0
+
+
+@pytest.mark.parametrize("lengths", [[3000], [3000, 2500], [4095], [2049, 2050, 4000, 7]])
+def test_copies_that_fill_no_window_do_not_pile_up(lengths):
+    packer, bound, total = packing._Packer(4096, 0), 50_000, 0
+    for i in range(400):
+        packer.add(i, np.arange(lengths[i % len(lengths)], dtype=np.int32))
+        total += lengths[i % len(lengths)]
+        packer.fill(bound)
+        assert packer.tokens <= bound
+        assert packer.tokens == sum(n * len(p) for n, p in packer.waiting.items())
+    packer.finish()
+    texts = defaultdict(list)
+    for key, start, length, data, *_ in packer.pieces:
+        assert length * 4 == len(data)
+        texts[key].append((start, np.frombuffer(data, np.int32)))
+    assert sum(p[2] for p in packer.pieces) == total
+    for i, pieces in texts.items():
+        whole = np.concatenate([p for _, p in sorted(pieces, key=lambda x: x[0])])
+        assert whole.tolist() == list(range(lengths[i % len(lengths)]))

@@ -67,18 +67,18 @@ class BenchmarkIndex(NamedTuple):
 def benchmark_index(items: list[tuple[str, bytes | None]], window: int) -> BenchmarkIndex:
     """Index the windows of ``window`` words; a shorter item is one window."""
     codes: dict[bytes, int] = {}
-    found: dict[tuple[int, ...], dict[str, int]] = defaultdict(dict)
+    found: dict[tuple[int, ...], list[tuple[str, int]]] = defaultdict(list)
     for item_id, text in items:
         item = [codes.setdefault(w, len(codes) + 1) for w in words(text)]
         for at in range(max(1, len(item) - window + 1)) if item else ():
-            found[tuple(item[at : at + window])].setdefault(item_id, at)
+            found[tuple(item[at : at + window])].append((item_id, at))
     table = np.zeros((len(found), window), np.uint32)
     shortest = np.full(len(codes) + 1, np.iinfo(np.int64).max)
     lengths = np.array([len(k) for k in found], np.int64)
     for row, key in enumerate(found):
         table[row, : len(key)] = key
         shortest[key[0]] = min(shortest[key[0]], len(key))
-    return BenchmarkIndex(codes, table, lengths, [list(v.items()) for v in found.values()], shortest)
+    return BenchmarkIndex(codes, table, lengths, list(found.values()), shortest)
 
 
 def _sortable(rows: np.ndarray) -> np.ndarray:
@@ -127,7 +127,11 @@ def occurrences(index: BenchmarkIndex, codes: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _longest(index: BenchmarkIndex, found: list[tuple[int, int]]) -> list[tuple[str, int, int, int]]:
-    """Join window occurrences of one document that continue each other into longest matches."""
+    """Join window occurrences of one document that continue each other into longest matches.
+
+    An item may repeat a passage: a match inside a longer one with the same item is left out, and of
+    equal matches the first place in the item stays.
+    """
     runs: list[list] = []
     open_: dict[tuple[str, int], list] = {}
     for at, window in sorted(found):
@@ -140,7 +144,12 @@ def _longest(index: BenchmarkIndex, found: list[tuple[int, int]]) -> list[tuple[
                 run = [item, place, at, n]
                 open_[item, at - place] = run
                 runs.append(run)
-    return [tuple(run) for run in runs]
+    longest, reach = [], {}
+    for item, place, at, n in sorted(runs, key=lambda run: (run[2], -run[3], run[1])):
+        if at + n > reach.get(item, 0):
+            reach[item] = at + n
+            longest.append((item, place, at, n))
+    return longest
 
 
 def search(index: BenchmarkIndex, texts: list[bytes | None]) -> list[tuple]:

@@ -80,6 +80,15 @@ def test_small_shards_find_the_same_places(monkeypatch):
     assert decontaminate.search(index, data) == whole
 
 
+def test_repeated_passage_gives_one_longest_match():
+    passage = sentence(3, 15).split()
+    item = " ".join(passage * 2)
+    copied = " ".join(["before", *passage, *passage[:2], "after"])
+    index = decontaminate.benchmark_index([("7", item.encode())], 13)
+    [(n_words, spans, matches)] = decontaminate.search(index, [copied.encode()])
+    assert (n_words, spans, matches) == (19, [[1, 18]], [("7", 0, 1, 17)])
+
+
 @pytest.mark.parametrize("items", [[], [(1, None)], [(1, "")]])
 def test_benchmark_without_words(spark, items):
     check(spark, ["a b", None, ""], items)

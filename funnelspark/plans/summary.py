@@ -48,11 +48,12 @@ def _parts(buyers: DataFrame, visitors: DataFrame) -> DataFrame:
     kinds = {BUYERS: buyers, VISITORS: visitors}
     names = {k: export_columns(df) for k, df in kinds.items()}
     cells = long_cells(buyers, BUYERS).unionByName(long_cells(visitors, VISITORS))
+    # Values are counted anew for the columns that a part names: far fewer than all.
+    values = counts_of_cells(cells)
     # Every part reads these tables; kept as files, they are not planned anew for each.
     checkpoint_dir(cells.sparkSession)
-    values = counts_of_cells(cells).checkpoint()
     n_rows = dataset_rows(buyers, BUYERS).unionByName(dataset_rows(visitors, VISITORS)).checkpoint()
-    traits = traits_from_values(values, n_rows).checkpoint()
+    traits = traits_from_values(values, n_rows, cells)
     ds = ["file_type", "upload_id"]
     positions = traits.select(*ds, "column_name", "position")
     widest = max(map(len, names.values()))

@@ -75,3 +75,18 @@ def test_stages_take_odd_and_empty_tables(spark, sf0001):
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, odd.limit(0), sf0001).count() == 0, name
         assert stage(spark, odd, sf0001).count() > 0, name
+
+
+def test_texts_stay_in_place_when_labelled_documents_are_left_out(spark, monkeypatch):
+    docs = documents(spark, [sentence(i, 20) if i % 2 else sentence(i, 20).upper() for i in range(200)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
+    plans, store = [], quality.stored
+
+    def watched(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(quality, "stored", watched)
+    quality.fit_quality(docs, labels)
+    apart = [plan for plan in plans if "LeftAnti" in plan]
+    assert len(apart) == quality.ROUNDS and not any("text" in plan for plan in apart)

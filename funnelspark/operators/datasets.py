@@ -33,8 +33,13 @@ def current_uploads(upload_log: DataFrame, rows: DataFrame, kind: str) -> DataFr
 
 def current_rows(upload_log: DataFrame, rows: DataFrame, kind: str) -> DataFrame:
     """Rows of one kind's table that belong to the current upload of their workspace."""
-    cur = current_uploads(upload_log, rows, kind).select("workspace_id", "upload_id")
-    return rows.join(cur, ["workspace_id", "upload_id"], "left_semi")
+    return rows_of_uploads(rows, current_uploads(upload_log, rows, kind))
+
+
+def rows_of_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The rows of the given uploads, which travel to the rows: one short row per workspace."""
+    keys = ["workspace_id", "upload_id"]
+    return rows.join(F.broadcast(uploads.select(*keys)), keys, "left_semi")
 
 
 def current_dataset_rows(upload_log: DataFrame, buyers: DataFrame,

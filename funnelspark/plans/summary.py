@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelspark.functions.ranking import top_k
-from funnelspark.operators.datasets import current_rows, current_uploads
+from funnelspark.operators.datasets import current_uploads, rows_of_uploads
 from funnelspark.operators.profile import (
     CATEGORICAL_MAX_DISTINCT,
     counts_of_cells,
@@ -95,7 +95,7 @@ def _parts(buyers: DataFrame, visitors: DataFrame) -> DataFrame:
                   named_values(CARD_TOP_VALUES + 1), "; ")
     first_rows = top_k(cells.filter(F.col("position") == 1).select(*ds, "row_id"), ds,
                        ["row_id"], n_records, "__r")
-    records = joined(cells.join(first_rows, [*ds, "row_id"]), [*ds, "__r"], F.concat(
+    records = joined(cells.join(F.broadcast(first_rows), [*ds, "row_id"]), [*ds, "__r"], F.concat(
         "column_name", F.lit("="), F.coalesce("value", F.lit(""))), ", ")
     parts = (
         header
@@ -118,14 +118,18 @@ def dataset_card(upload_log: DataFrame, buyers: DataFrame, visitors: DataFrame)
 
     Only that limit cuts the text, so the parts stand in the order of their importance.
     """
-    parts = _parts(current_rows(upload_log, buyers, BUYERS),
-                   current_rows(upload_log, visitors, VISITORS))
+    # Every part selects its rows by these few ids, so they are found once and kept.
+    checkpoint_dir(upload_log.sparkSession)
+    current_buyers = current_uploads(upload_log, buyers, BUYERS).checkpoint()
+    current_visitors = current_uploads(upload_log, visitors, VISITORS).checkpoint()
+    parts = _parts(rows_of_uploads(buyers, current_buyers),
+                   rows_of_uploads(visitors, current_visitors))
     cards = parts.groupBy("workspace_id").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("importance", "kind", "part"))),
                                  lambda e: e["part"]), "\n").alias("card"))
-    ids = current_uploads(upload_log, buyers, BUYERS).select(
+    ids = current_buyers.select(
         "workspace_id", F.col("upload_id").alias("buyers_upload_id")).join(
-        current_uploads(upload_log, visitors, VISITORS).select(
+        current_visitors.select(
             "workspace_id", F.col("upload_id").alias("visitors_upload_id")),
         "workspace_id", "full")
     return ids.join(cards, "workspace_id", "left").select(

@@ -220,7 +220,8 @@ def _chosen_column_counts(visitors: DataFrame, chosen: DataFrame, candidates: li
                                      F.col(c).cast("string").alias("value"))
                             for c in present])).alias("c"),
     ).select("upload_id", "c.column_name", "c.value")
-    picked = cells.join(chosen, ["upload_id", "column_name"], "left_semi")
+    # One row per dataset travels to the cells, so those of other columns are never shuffled.
+    picked = cells.join(F.broadcast(chosen), ["upload_id", "column_name"], "left_semi")
     ranked = ranked_counts(picked, ["upload_id", "column_name"], "value", "count", limit)
     return ranked.select("upload_id", "column_name", "value", "count", "rank")
 

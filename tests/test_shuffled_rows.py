@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from funnelspark.operators.datasets import current_rows
+from funnelspark.operators.rankings import geo_distribution
 from funnelspark.plans.summary import dataset_card
 
 
@@ -39,6 +40,13 @@ def test_current_rows_are_not_shuffled(unhinted):
     assert "BroadcastHashJoin" in _top_join(current)
 
 
+def test_cells_of_other_columns_are_not_shuffled(unhinted):
+    found = geo_distribution(_tables(unhinted)[1])
+    assert {(r.upload_id, r.value, r["count"]) for r in found.collect()} == {
+        (u, f"city {c}", 2) for u in (1, 2, 3) for c in (0, 1)}
+    assert "BroadcastHashJoin" in _top_join(found)
+
+
 def test_card_shows_the_current_upload(unhinted):
     log, rows = _tables(unhinted)
     cards = {r.workspace_id: r for r in dataset_card(log, rows, rows).collect()}

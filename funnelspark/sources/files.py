@@ -1,7 +1,7 @@
 """Ingest of landed export files: decompress, sniff, parse and clean.
 
 ``export_files`` holds one row per landed file with its raw bytes.  Decoding a file is
-inherently per file (gzip and ZIP streams do not split), so one ``mapInPandas`` task
+inherently per file (gzip and ZIP streams do not split), so one ``mapInArrow`` task
 turns each file into long-format cells with the standard library's ``csv`` reader.
 Everything after that (header cleaning, empty-row removal, choosing the current file,
 renaming by saved mappings, reports) is ordinary Spark over the cells.
@@ -20,7 +20,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -140,32 +140,32 @@ def parse_file(file_id: int, name: str, content: bytes, cells: bool = True,
                    "column_name": title, "value": _cell(value)}
 
 
-CHUNK_RECORDS = 100_000
-_COLUMNS = [c.split()[0] for c in PARSED_SCHEMA.split(", ")]
+# So many records at a time are Python objects, whatever the size of a file.
+CHUNK_RECORDS = 10_000
+_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32()}
+_ARROW_SCHEMA = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in
+                           (c.split() for c in PARSED_SCHEMA.split(", "))])
 
 
-def _frame(records: list[dict]) -> pd.DataFrame:
-    """Object columns of Python values and None, converted by Arrow to the schema types."""
-    return pd.DataFrame({c: pd.Series([r.get(c) for r in records], dtype=object)
-                         for c in _COLUMNS})
+def _parse_batches(batches: Iterator[pa.RecordBatch], cells: bool,
+                   plain_only: bool) -> Iterator[pa.RecordBatch]:
+    """Records of every file in the batches, emitted in bounded chunks.
 
-
-def _parse_batches(batches: Iterator[pd.DataFrame], cells: bool,
-                   plain_only: bool) -> Iterator[pd.DataFrame]:
-    """Records of every file in the batches, emitted in bounded chunks."""
+    One file's bytes at a time are taken out of a batch.
+    """
     csv.field_size_limit(sys.maxsize)
-    chunk: list[dict] = []
     for batch in batches:
-        for file_id, name, content in zip(batch["file_id"], batch["file_name"],
-                                          batch["content"]):
-            for record in parse_file(int(file_id), str(name), bytes(content or b""), cells,
-                                     plain_only):
+        chunk: list[dict] = []
+        for file_id, name, content in zip(*(batch.column(c) for c in
+                                            ("file_id", "file_name", "content"))):
+            for record in parse_file(file_id.as_py(), str(name.as_py()), content.as_py() or b"",
+                                     cells, plain_only):
                 chunk.append(record)
                 if len(chunk) >= CHUNK_RECORDS:
-                    yield _frame(chunk)
+                    yield pa.RecordBatch.from_pylist(chunk, schema=_ARROW_SCHEMA)
                     chunk = []
-    if chunk:
-        yield _frame(chunk)
+        if chunk:
+            yield pa.RecordBatch.from_pylist(chunk, schema=_ARROW_SCHEMA)
 
 
 def parse_exports(export_files: DataFrame, cells: bool = True,
@@ -180,7 +180,7 @@ def parse_exports(export_files: DataFrame, cells: bool = True,
     """
     files = export_files.select("file_id", "file_name", "content")
     files = files.repartition(F.col("file_id"))
-    parsed = files.mapInPandas(lambda it: _parse_batches(it, cells, plain_only), PARSED_SCHEMA)
+    parsed = files.mapInArrow(lambda it: _parse_batches(it, cells, plain_only), PARSED_SCHEMA)
     return parsed.repartition(F.col("file_id"), F.col("row_id"))
 
 

@@ -10,10 +10,12 @@ import gzip
 import io
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from funnelspark.plans.ingest import apply_mapping, upload_ingest
 from funnelspark.sources.files import (
+    _parse_batches,
     clean_table,
     ingest_report,
     parse_exports,
@@ -148,3 +150,11 @@ def test_mapping_renames_and_merges_columns(spark, export_files, parsed):
     got = {r.column_name: (r.col_pos, r.value) for r in out.collect()}
     assert got["email_address"] == (2, "a@x.test")
     assert got["order_date"] == (1, "2025-01-01")
+
+
+def test_large_files_are_parsed_in_small_pieces():
+    content = _text(",", [["a", "b"]] + [[str(i), "x"] for i in range(30_000)]).encode()
+    files = pa.RecordBatch.from_pylist([{"file_id": 1, "file_name": "a.csv", "content": content}])
+    pieces = list(_parse_batches(iter([files]), True, False))
+    assert sum(p.num_rows for p in pieces) == 1 + 2 * 30_001
+    assert max(p.num_rows for p in pieces) <= 10_000

@@ -23,6 +23,7 @@ from funnelspark.operators.profile import (
     counts_of_cells,
     dataset_rows,
     resolve_roles,
+    traits_for_rules,
     traits_from_values,
 )
 from funnelspark.operators.timeseries import activity_over_time
@@ -275,9 +276,7 @@ CATEGORY_MIN, CATEGORY_MAX = 3, 49
 
 def category_columns(visitors: DataFrame) -> DataFrame:
     """Per upload_id and export column: position, raw distinct count, traits, row count."""
-    from funnelspark.operators.profile import column_traits_of
-
-    return column_traits_of(visitors, "visitors")
+    return traits_for_rules(long_cells(visitors, VISITORS), dataset_rows(visitors, VISITORS))
 
 
 def category_distribution(visitors: DataFrame, limit: int = 10) -> DataFrame:

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from funnelspark.operators.profile import COL, counts_of_cells, first_cells, of_columns
+from funnelspark.operators.profile import (
+    COL,
+    FEW_VALUES,
+    column_traits_of,
+    counts_of_cells,
+    dataset_rows,
+    first_cells,
+    of_columns,
+    traits_for_rules,
+)
 from funnelspark.sources.tables import long_cells
 
 
@@ -32,3 +41,25 @@ def test_only_values_of_chosen_columns_are_counted(spark):
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     # A plan names its last step first, so the choice comes before the count.
     assert plan.index("Aggregate") < plan.index("Join LeftSemi")
+
+
+def test_rules_need_no_count_of_many_values(spark):
+    n = F.col("id")
+    rows = spark.range(3000).select(
+        n.alias("row_id"), (n % 2).alias("upload_id"),
+        F.concat(F.lit("v"), n).alias("many"), (n % 200 - 7.5).cast("string").alias("hundred"),
+        F.element_at(F.array(*map(F.lit, ["", " ", "\u00a0", "a", ":", "\u00e9", "7"])),
+                     (n % 7 + 1).cast("int")).alias("mixed"),
+        F.when(n % 5 == 0, F.concat(F.lit(" +"), n, F.lit("e1 "))).alias("numbers"),
+        F.when(n > 2000, "1e999").alias("infinite"), F.lit(None).cast("string").alias("nothing"))
+    got = {tuple(x[c] for c in COL): x.asDict() for x in traits_for_rules(
+        long_cells(rows, "visitors"), dataset_rows(rows, "visitors")).collect()}
+    exact = {tuple(x[c] for c in COL): x.asDict()
+             for x in column_traits_of(rows, "visitors").collect()}
+    assert len(got) == len(exact) == 12
+    for key, traits in exact.items():
+        if traits["distinct_count"] > FEW_VALUES:
+            for count in ("distinct_count", "raw_distinct"):
+                # Known to be many from 256 bits, not from the values.
+                assert FEW_VALUES < got[key].pop(count) <= 256 < traits.pop(count)
+        assert got[key] == traits

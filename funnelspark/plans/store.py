@@ -107,7 +107,9 @@ def store_files(spark: SparkSession, export_files: DataFrame, store_dir: str,
     current = current_files(seen).join(accepted.select("file_id"), "file_id", "left_semi")
     cells = clean_table(parsed).join(current, "file_id").select(
         *KEY, "file_id", "row_id", "col_pos", "column_name", "value").checkpoint()
-    (cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # A dataset's cells come together first, or every task would write a file for every dataset.
+    (cells.hint("rebalance", *KEY).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*KEY).parquet(f"{store}/datasets"))
     _profile(cells).write.mode("overwrite").parquet(f"{store}/profiles/batch={batch}")
     checks.filter(F.col("status") != "ok").select(

@@ -20,6 +20,15 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Small shuffles keep all of their partitions, as large ones do."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, "true")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

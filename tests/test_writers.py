@@ -149,3 +149,11 @@ def test_purge_rewrites_tables_and_reports_counts(spark, sf0001):
         assert report[n][0] == kept
         assert sum(report[n]) == tables[n].count()
     assert report["activity_log"][1] == 0
+
+
+def test_a_small_dataset_is_stored_as_one_file(spark, many_tasks):
+    store = _scratch()
+    text = "a,b\n" + "".join(f"{i},x\n" for i in range(50))
+    stores.store_files(spark, _files(spark, (1, 5, text)), store)
+    assert stores.stored_datasets(spark, store).count() == 100
+    assert len(stores.stored_datasets(spark, store).inputFiles()) == 1

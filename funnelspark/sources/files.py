@@ -173,14 +173,17 @@ def parse_exports(export_files: DataFrame, cells: bool = True,
     """Status and cell records of every landed file (see :data:`PARSED_SCHEMA`).
 
     Files are spread over tasks by ``file_id`` so that large files do not queue behind
-    one another in a single input partition.  The records are then hash-partitioned by
-    (file_id, row_id): every consumer in a plan (header cleaning, empty-row removal,
+    one another in a single input partition, and each goes to Python by itself, so that
+    Python's memory does not grow with the number of files.  The records are then
+    hash-partitioned by (file_id, row_id): every consumer in a plan (header cleaning, empty-row removal,
     counts) reads that one shuffle, which adaptive execution reuses, so the Python parse
     runs once per file per job, and the cells of one large file are spread over tasks.
     """
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _parse_batches(batches, cells, plain_only)
+
     files = export_files.select("file_id", "file_name", "content")
-    files = files.repartition(F.col("file_id"))
-    parsed = files.mapInArrow(lambda it: _parse_batches(it, cells, plain_only), PARSED_SCHEMA)
+    parsed = files.groupBy("file_id").applyInArrow(parse, PARSED_SCHEMA)
     return parsed.repartition(F.col("file_id"), F.col("row_id"))
 
 

@@ -158,3 +158,8 @@ def test_large_files_are_parsed_in_small_pieces():
     pieces = list(_parse_batches(iter([files]), True, False))
     assert sum(p.num_rows for p in pieces) == 1 + 2 * 30_001
     assert max(p.num_rows for p in pieces) <= 10_000
+
+
+def test_files_go_to_python_one_at_a_time(export_files):
+    plan = parse_exports(export_files)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "MapInArrow" not in plan.replace("FlatMapGroupsInArrow", "")

@@ -10,6 +10,7 @@ from funnelspark.operators.profile import (
     column_traits_of,
     counts_of_cells,
     dataset_rows,
+    datasets_together,
     first_cells,
     of_columns,
     traits_for_rules,
@@ -63,3 +64,10 @@ def test_rules_need_no_count_of_many_values(spark):
                 # Known to be many from 256 bits, not from the values.
                 assert FEW_VALUES < got[key].pop(count) <= 256 < traits.pop(count)
         assert got[key] == traits
+
+
+def test_each_dataset_is_sketched_in_one_place(spark, many_tasks):
+    rows = spark.range(0, 1000, 1, 4).select("id", (F.col("id") % 50).alias("upload_id"))
+    placed = datasets_together(rows).withColumn("place", F.spark_partition_id())
+    places = placed.groupBy("upload_id").agg(F.count_distinct("place").alias("places"), F.count("id").alias("n"))
+    assert {(x.upload_id, x.places, x.n) for x in places.collect()} == {(i, 1, 20) for i in range(50)}
